@@ -152,15 +152,16 @@ def top_average_pay(t: Tables, k: int = 10) -> DataFrame:
     rows = _staff_and_pay_rows(t).select(
         "library_id",
         "library_name",
-        F.try_divide(total_of(["salaries", "benefits"]), total_of(["librarians", "employees"])).alias(
-            "_ratio"
-        ),
+        F.try_divide(
+            total_of(["salaries", "benefits"]).cast("double"),
+            total_of(["librarians", "employees"]).cast("double"),
+        ).alias("_ratio"),
     )
     return top_k(
         rows,
         [F.col("_ratio").desc_nulls_last(), F.col("library_id").asc()],
         k,
-        ["library_name", F.col("_ratio").cast("double").alias("average_pay")],
+        ["library_name", F.col("_ratio").alias("average_pay")],
     )
 
 
