@@ -10,8 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfstat.plans import checks as C
+from shelfstat.plans import loaders as L
+from shelfstat.plans import profiles as P
 from shelfstat.plans import reports as R
+from shelfstat.plans import schools as S
 from shelfstat.plans.tables import loaded
+from shelfstat.sources.inputs import Inputs
 
 DEFAULT_N = 1_000_000.0
 DEFAULT_ID1 = "AK0001"
@@ -100,3 +105,196 @@ def population_per_library_top20(spark: SparkSession, input_dir: str) -> DataFra
 
 def state_population(spark: SparkSession, input_dir: str) -> DataFrame:
     return R.state_population(loaded(spark, input_dir))
+
+
+# ---------------------------------------------------------------------------
+# Loaders, as jobs returning the typed table.
+
+
+
+def _table(spark: SparkSession, input_dir: str, name: str, **options) -> DataFrame:
+    return loaded(spark, input_dir, **options).table(name)
+
+
+def load_states(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _table(spark, input_dir, "states")
+
+
+def load_counties(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _table(spark, input_dir, "counties")
+
+
+def load_libraries(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _table(spark, input_dir, "libraries")
+
+
+def load_staff_members_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _table(spark, input_dir, "staff_members_counts")
+
+
+def load_operating_revenues(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _table(spark, input_dir, "operating_revenues")
+
+
+def load_capital_revenues(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _table(spark, input_dir, "capital_revenues")
+
+
+def load_collection_expenditures(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _table(spark, input_dir, "collection_expenditures")
+
+
+def load_databases_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _table(spark, input_dir, "databases_counts")
+
+
+def load_employee_expenditures(spark: SparkSession, input_dir: str, strict: bool = False) -> DataFrame:
+    lines = Inputs(spark, input_dir)["employee_expenditure_lines"]
+    return L.load_employee_expenditures(lines, strict=strict).table
+
+
+def employee_expenditure_bad_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    return L.employee_expenditure_bad_lines(Inputs(spark, input_dir)["employee_expenditure_lines"])
+
+
+def load_schools(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _table(spark, input_dir, "schools")
+
+
+def load_schools_all_sections(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _table(spark, input_dir, "schools", skip_first_line=False)
+
+
+def load_schools_normalized(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _table(spark, input_dir, "schools", school_matching="normalized")
+
+
+def section_of_each_line(spark: SparkSession, input_dir: str) -> DataFrame:
+    return S.section_of_each_line(Inputs(spark, input_dir)["school_lines"])
+
+
+def state_name_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
+    t = loaded(spark, input_dir)
+    return S.state_name_lookup(t.inputs["state_names"], t.states)
+
+
+def school_rejects(spark: SparkSession, input_dir: str) -> DataFrame:
+    return S.school_rejects(loaded(spark, input_dir).resolved_school_lines())
+
+
+# ---------------------------------------------------------------------------
+# Checks.
+
+
+def check_primary_keys(spark: SparkSession, input_dir: str) -> DataFrame:
+    return C.check_primary_keys(loaded(spark, input_dir))
+
+
+def check_foreign_keys(spark: SparkSession, input_dir: str) -> DataFrame:
+    return C.check_foreign_keys(loaded(spark, input_dir))
+
+
+def check_columns(spark: SparkSession, input_dir: str) -> DataFrame:
+    return C.check_columns(loaded(spark, input_dir))
+
+
+def quarantine_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    return C.quarantine_summary(loaded(spark, input_dir))
+
+
+# ---------------------------------------------------------------------------
+# Profiles and summaries.
+
+
+def state_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    return P.state_summary(loaded(spark, input_dir))
+
+
+def county_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    return P.county_summary(loaded(spark, input_dir))
+
+
+def schools_per_state(spark: SparkSession, input_dir: str) -> DataFrame:
+    return P.schools_per_state(loaded(spark, input_dir))
+
+
+def states_without_schools(spark: SparkSession, input_dir: str) -> DataFrame:
+    return P.states_without_schools(loaded(spark, input_dir))
+
+
+def revenue_source_shares_by_state(spark: SparkSession, input_dir: str) -> DataFrame:
+    return P.revenue_source_shares_by_state(loaded(spark, input_dir))
+
+
+def operating_revenue_per_capita_by_county(spark: SparkSession, input_dir: str) -> DataFrame:
+    return P.operating_revenue_per_capita_by_county(loaded(spark, input_dir))
+
+
+def staff_per_10k_residents_by_county(spark: SparkSession, input_dir: str) -> DataFrame:
+    return P.staff_per_10k_residents_by_county(loaded(spark, input_dir))
+
+
+def pay_per_staff_by_state(spark: SparkSession, input_dir: str) -> DataFrame:
+    return P.pay_per_staff_by_state(loaded(spark, input_dir))
+
+
+def digital_collection_share_by_state(spark: SparkSession, input_dir: str) -> DataFrame:
+    return P.digital_collection_share_by_state(loaded(spark, input_dir))
+
+
+def top_total_cost_per_state(spark: SparkSession, input_dir: str, k: int = 3) -> DataFrame:
+    return P.top_total_cost_per_state(loaded(spark, input_dir), k)
+
+
+def closest_operating_revenue_per_state(
+    spark: SparkSession, input_dir: str, n: float = DEFAULT_N
+) -> DataFrame:
+    return P.closest_operating_revenue_per_state(loaded(spark, input_dir), n)
+
+
+def deficit_libraries_by_state(spark: SparkSession, input_dir: str) -> DataFrame:
+    return P.deficit_libraries_by_state(loaded(spark, input_dir))
+
+
+def libraries_missing_measures(spark: SparkSession, input_dir: str) -> DataFrame:
+    return P.libraries_missing_measures(loaded(spark, input_dir))
+
+
+def unreferenced_measure_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    return P.unreferenced_measure_rows(loaded(spark, input_dir))
+
+
+def shared_measure_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    return P.shared_measure_rows(loaded(spark, input_dir))
+
+
+def library_id_variants(spark: SparkSession, input_dir: str) -> DataFrame:
+    return P.library_id_variants(loaded(spark, input_dir))
+
+
+def county_code_collisions(spark: SparkSession, input_dir: str) -> DataFrame:
+    return P.county_code_collisions(loaded(spark, input_dir))
+
+
+def measure_column_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+    return P.measure_column_profile(loaded(spark, input_dir))
+
+
+def counties_without_libraries(spark: SparkSession, input_dir: str) -> DataFrame:
+    return P.counties_without_libraries(loaded(spark, input_dir))
+
+
+def libraries_per_100k_residents_by_state(spark: SparkSession, input_dir: str) -> DataFrame:
+    return P.libraries_per_100k_residents_by_state(loaded(spark, input_dir))
+
+
+def library_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+    return P.library_profile(loaded(spark, input_dir))
+
+
+def approx_distinct_library_ids_per_state(spark: SparkSession, input_dir: str) -> DataFrame:
+    return P.approx_distinct_library_ids_per_state(Inputs(spark, input_dir)["libraries"])
+
+
+def approx_operating_revenue_quantiles_by_state(spark: SparkSession, input_dir: str) -> DataFrame:
+    return P.approx_operating_revenue_quantiles_by_state(loaded(spark, input_dir))

@@ -182,18 +182,9 @@ LIBRARY_REQUIRED = [
 
 def load_libraries(raw: DataFrame) -> Load:
     """Libraries: state and county move ahead of the six measure keys and
-    coordinates round to whole degrees. Rows are compared exactly as given."""
-    from shelfstat.schema import MEASURE_KEYS
-
-    rows = raw.select(*LIBRARY_REQUIRED, *MEASURE_KEYS)
-    finish = [
-        *LIBRARY_REQUIRED[:5],
-        round_whole("longitude").alias("longitude"),
-        round_whole("latitude").alias("latitude"),
-        "state_code",
-        "county_code",
-        *MEASURE_KEYS,
-    ]
+    coordinates round to whole degrees; rows are then compared (ids exactly,
+    case and spaces counting), so exact repeats load once."""
+    rows = library_rows(raw)
     return dedupe_or_quarantine(
         "libraries",
         rows,
@@ -202,7 +193,20 @@ def load_libraries(raw: DataFrame) -> Load:
             ("null_cell", _any_null(LIBRARY_REQUIRED)),
             ("too_long", F.length("library_id") > MAX_LENGTH),
         ],
-        finish,
+    )
+
+
+def library_rows(raw: DataFrame) -> DataFrame:
+    """Raw library records in stored column order, coordinates rounded to whole degrees."""
+    from shelfstat.schema import MEASURE_KEYS
+
+    return raw.select(
+        *LIBRARY_REQUIRED[:5],
+        round_whole("longitude").alias("longitude"),
+        round_whole("latitude").alias("latitude"),
+        "state_code",
+        "county_code",
+        *MEASURE_KEYS,
     )
 
 

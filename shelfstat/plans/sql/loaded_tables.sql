@@ -109,20 +109,20 @@ l_employee_expenditures AS (
     QUALIFY count(*) OVER (PARTITION BY employee_expenditure_id) = 1
 ),
 lib_clean AS (
-    SELECT DISTINCT * FROM libraries
+    SELECT DISTINCT library_id, library_name, street_address, city, zipcode,
+           CAST(longitude AS DECIMAL(18,0)) AS longitude,
+           CAST(latitude AS DECIMAL(18,0)) AS latitude,
+           state_code, county_code,
+           staff_members_count_id, operating_revenue_id, employee_expenditure_id,
+           collection_expenditure_id, capital_revenue_id, databases_count_id
+    FROM libraries
     WHERE library_id IS NOT NULL AND library_name IS NOT NULL AND street_address IS NOT NULL
       AND city IS NOT NULL AND zipcode IS NOT NULL AND longitude IS NOT NULL
       AND latitude IS NOT NULL AND state_code IS NOT NULL AND county_code IS NOT NULL
       AND length(library_id) <= 100
 ),
 l_libraries AS (
-    SELECT library_id, library_name, street_address, city, zipcode,
-           CAST(longitude AS DECIMAL(18,0)) AS longitude,
-           CAST(latitude AS DECIMAL(18,0)) AS latitude,
-           state_code, county_code,
-           staff_members_count_id, operating_revenue_id, employee_expenditure_id,
-           collection_expenditure_id, capital_revenue_id, databases_count_id
-    FROM lib_clean
+    SELECT * FROM lib_clean
     QUALIFY count(*) OVER (PARTITION BY library_id) = 1
 ),
 school_text AS (
