@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfstat.plans import checks as C
+from shelfstat.plans import load_jobs as J
 from shelfstat.plans import loaders as L
 from shelfstat.plans import profiles as P
 from shelfstat.plans import reports as R
 from shelfstat.plans import schools as S
 from shelfstat.plans.tables import loaded
+from shelfstat.session import folder_key, work_path
 from shelfstat.sources.inputs import Inputs
 
 DEFAULT_N = 1_000_000.0
@@ -298,3 +300,54 @@ def approx_distinct_library_ids_per_state(spark: SparkSession, input_dir: str) -
 
 def approx_operating_revenue_quantiles_by_state(spark: SparkSession, input_dir: str) -> DataFrame:
     return P.approx_operating_revenue_quantiles_by_state(loaded(spark, input_dir))
+
+
+# ---------------------------------------------------------------------------
+# Stored tables. ``target`` defaults to a folder under the shared work folder
+# (``spark.checkpoint.dir``), one per input folder.
+
+
+def _target(spark: SparkSession, input_dir: str, target: str | None) -> str:
+    return target or work_path(spark, "stored", folder_key(input_dir))
+
+
+def seed_all(spark: SparkSession, input_dir: str, target: str | None = None) -> DataFrame:
+    return J.seed_all(spark, input_dir, _target(spark, input_dir, target))
+
+
+def seed_if_empty(spark: SparkSession, input_dir: str, target: str | None = None) -> DataFrame:
+    return J.seed_if_empty(spark, input_dir, _target(spark, input_dir, target))
+
+
+def run_report(
+    spark: SparkSession,
+    input_dir: str,
+    number: int = 13,
+    first: str | None = None,
+    second: str | None = None,
+    target: str | None = None,
+) -> DataFrame:
+    return J.run_report(spark, input_dir, _target(spark, input_dir, target), number, first, second)
+
+
+def report_batch(
+    spark: SparkSession,
+    input_dir: str,
+    n: float = DEFAULT_N,
+    id1: str | None = DEFAULT_ID1,
+    id2: str | None = DEFAULT_ID2,
+    target: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    tgt = _target(spark, input_dir, target)
+    out = output or work_path(spark, "reports", folder_key(input_dir))
+    return J.report_batch(spark, input_dir, tgt, out, n, id1, id2)
+
+
+def write_library_profile(spark: SparkSession, input_dir: str, output: str | None = None) -> DataFrame:
+    """Store the library profile as a table and return the stored rows."""
+    out = output or work_path(spark, "profiles", folder_key(input_dir))
+    from shelfstat.sources import store
+
+    path = store.write_table(spark, P.library_profile(loaded(spark, input_dir)), out, "library_profile")
+    return spark.read.parquet(path)

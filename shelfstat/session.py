@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,19 +33,34 @@ def build_session(master: str | None = None, app: str = "shelfstat", **conf: str
     return b.getOrCreate()
 
 
+_LOCAL_ROOTS: dict[int, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "no shared work folder: set spark.checkpoint.dir to a folder all executors can reach"
-        )
-    return root.rstrip("/")
+    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
+
+    On a cluster it must be set to a folder every executor can reach. Only a
+    ``local[...]`` session without one gets a fresh folder of its own.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        key = id(spark.sparkContext)
+        if key not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="shelfstat-work-")
+        return _LOCAL_ROOTS[key]
+    raise RuntimeError(
+        "no shared work folder: set spark.checkpoint.dir to a folder all executors can reach"
+    )
 
 
 def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     """A path under the shared work folder; ``fresh`` appends a unique run id."""
     tail = list(parts) + ([uuid.uuid4().hex] if fresh else [])
     return "/".join([checkpoint_root(spark), "shelfstat", *tail])
+
+
+def folder_key(path: str) -> str:
+    """A short stable name for a folder, to keep work of different inputs apart."""
+    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
