@@ -19,6 +19,7 @@ from shelfstat.plans import schools as S
 from shelfstat.plans.tables import loaded
 from shelfstat.session import folder_key, work_path
 from shelfstat.sources.inputs import Inputs
+from shelfstat.streaming import loads as ST
 
 DEFAULT_N = 1_000_000.0
 DEFAULT_ID1 = "AK0001"
@@ -351,3 +352,31 @@ def write_library_profile(spark: SparkSession, input_dir: str, output: str | Non
 
     path = store.write_table(spark, P.library_profile(loaded(spark, input_dir)), out, "library_profile")
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------------------
+# Streams. Each reads the input table's file as a file stream; state and
+# progress live under the shared work folder, one set per input folder, so a
+# second call resumes (and finds nothing new) instead of starting over.
+
+
+def _stream_paths(spark: SparkSession, input_dir: str, name: str) -> tuple[str, str]:
+    base = work_path(spark, "streams", folder_key(input_dir), name)
+    return f"{base}/tables", f"{base}/checkpoint"
+
+
+def stream_load_libraries(spark: SparkSession, input_dir: str) -> DataFrame:
+    root, ckpt = _stream_paths(spark, input_dir, "libraries")
+    return ST.stream_load_libraries(spark, f"{input_dir}/libraries.parquet", root, ckpt)
+
+
+def stream_library_count_per_county(spark: SparkSession, input_dir: str) -> DataFrame:
+    root, ckpt = _stream_paths(spark, input_dir, "libraries")
+    return ST.stream_library_count_per_county(spark, f"{input_dir}/libraries.parquet", root, ckpt)
+
+
+def stream_load_employee_expenditures(spark: SparkSession, input_dir: str) -> DataFrame:
+    root, ckpt = _stream_paths(spark, input_dir, "employee_expenditures")
+    return ST.stream_load_employee_expenditures(
+        spark, f"{input_dir}/employee_expenditure_lines.parquet", root, ckpt
+    )

@@ -96,8 +96,8 @@ def seed_all(spark: SparkSession, input_dir: str, target: str, **load_options) -
         futures = {name: pool.submit(store.stage, df, target, name, run_id) for name, df in outputs.items()}
         staged = {name: f.result() for name, f in futures.items()}
     _validate(spark, staged)
-    for name in staged:
-        store.publish(spark, target, name, run_id)
+    for name, path in staged.items():
+        store.publish(spark, path, target, name, run_id)
     return _counts(spark, target, TABLE_ORDER)
 
 
@@ -114,7 +114,7 @@ def seed_if_empty(spark: SparkSession, input_dir: str, target: str, **load_optio
         run_id = store.new_run_id()
         path = store.stage(t.table(name), target, name, run_id)
         _validate(spark, {name: path})
-        store.publish(spark, target, name, run_id)
+        store.publish(spark, path, target, name, run_id)
     if todo:
         side_run = store.new_run_id()
         for name, df in _side_outputs(t).items():

@@ -59,25 +59,41 @@ def is_filled(spark: SparkSession, root: str, table: str) -> bool:
 
 
 def stage(df: DataFrame, root: str, table: str, run_id: str) -> str:
-    """Write ``df`` to the table's hidden staging folder for ``run_id``."""
-    path = f"{root}/{table}/{STAGING_PREFIX}{run_id}"
+    """Write ``df`` to a fresh hidden staging folder of the table; returns its path."""
+    path = f"{root}/{table}/{STAGING_PREFIX}{run_id}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
-def publish(spark: SparkSession, root: str, table: str, run_id: str) -> str:
-    """Make the staged rows of ``run_id`` the table's current version (one rename)."""
-    src = f"{root}/{table}/{STAGING_PREFIX}{run_id}"
+def version_exists(spark: SparkSession, root: str, table: str, run_id: str) -> bool:
+    fs, p = _fs(spark, f"{root}/{table}/{VERSION_PREFIX}{run_id}")
+    return bool(fs.exists(p))
+
+
+def publish(spark: SparkSession, staged: str, root: str, table: str, run_id: str) -> str:
+    """Make the staged folder the table's version ``run_id`` (one rename).
+
+    Returns the version path. When that version already exists (a replayed
+    micro-batch, say) the staged copy is left unpublished and the existing
+    version stands.
+    """
     dst = f"{root}/{table}/{VERSION_PREFIX}{run_id}"
-    fs, s = _fs(spark, src)
+    fs, s = _fs(spark, staged)
     _, d = _fs(spark, dst)
+    if fs.exists(d):
+        return dst
     if not fs.rename(s, d):
-        raise RuntimeError(f"could not publish {src} as {dst}")
+        raise RuntimeError(f"could not publish {staged} as {dst}")
     return dst
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this process created earlier in the same run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def write_table(spark: SparkSession, df: DataFrame, root: str, table: str, run_id: str | None = None) -> str:
     """Stage and publish in one step: the table is replaced all or nothing."""
     run_id = run_id or new_run_id()
-    stage(df, root, table, run_id)
-    return publish(spark, root, table, run_id)
+    return publish(spark, stage(df, root, table, run_id), root, table, run_id)
