@@ -198,3 +198,11 @@ def report_batch(
         [T.StructField("report", T.StringType()), T.StructField("row_count", T.LongType())]
     )
     return spark.createDataFrame(rows, schema)
+
+
+def reset_tables(spark: SparkSession, target: str) -> DataFrame:
+    """Make every stored table empty (a new, empty version of each, in load order)."""
+    run_id = store.new_run_id()
+    for name in TABLE_ORDER:
+        store.write_table(spark, spark.createDataFrame([], LOADED[name]), target, name, run_id)
+    return _counts(spark, target, TABLE_ORDER)
