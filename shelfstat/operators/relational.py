@@ -27,6 +27,11 @@ def _fixed_width(dt: T.DataType) -> bool:
     )
 
 
+def q(name: str) -> str:
+    """A column name quoted for SQL expression text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def collapse_repeats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Group rows by ``keys`` and tell whether each key's rows are all equal.
 
@@ -37,41 +42,35 @@ def collapse_repeats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The check is exact and takes one shuffle on the key with map-side
     combining. When every value column is fixed width it is a hash aggregate
-    of per-column minimum and maximum; otherwise the minimum and maximum of
-    the whole row, compared null-safely, in a sort aggregate.
+    of per-column minimum and maximum (whole decimals compared as longs);
+    otherwise the minimum and maximum of the whole row, compared null-safely,
+    in a sort aggregate. Expressions are passed as SQL text, one parse each.
     """
     keys = list(keys)
     values = [f for f in df.schema.fields if f.name not in keys]
     if all(_fixed_width(f.dataType) for f in values):
-        aggs: list[Column] = [F.count(F.lit(1)).alias(ROWS)]
+        aggs = ["count(1) AS _rows"]
+        outs, checks = [], []
         for f in values:
-            aggs += [
-                F.min(f.name).alias(f"_min_{f.name}"),
-                F.max(f.name).alias(f"_max_{f.name}"),
-                F.count(f.name).alias(f"_cnt_{f.name}"),
-            ]
-        g = df.groupBy(*keys).agg(*aggs)
-        ok = F.lit(True)
-        for f in values:
-            same = (F.col(f"_min_{f.name}") == F.col(f"_max_{f.name}")) & (
-                F.col(f"_cnt_{f.name}") == F.col(ROWS)
-            )
-            ok = ok & (same | (F.col(f"_cnt_{f.name}") == 0))
-        return g.select(
-            *keys,
-            *[F.col(f"_min_{f.name}").alias(f.name) for f in values],
-            ROWS,
-            ok.alias(CONSISTENT),
-        )
-    row = F.struct(*[F.col(f.name) for f in values])
+            v = q(f.name)
+            if isinstance(f.dataType, T.DecimalType) and f.dataType.scale == 0:
+                v = f"CAST({v} AS BIGINT)"
+            lo, hi, n = q("_min_" + f.name), q("_max_" + f.name), q("_cnt_" + f.name)
+            aggs += [f"min({v}) AS {lo}", f"max({v}) AS {hi}", f"count({v}) AS {n}"]
+            outs.append(f"CAST({lo} AS {f.dataType.simpleString()}) AS {q(f.name)}")
+            checks.append(f"(({lo} = {hi} AND {n} = _rows) OR {n} = 0)")
+        g = df.groupBy(*keys).agg(*[F.expr(a) for a in aggs])
+        ok = " AND ".join(checks) if checks else "true"
+        return g.selectExpr(*[q(k) for k in keys], *outs, "_rows", f"({ok}) AS _consistent")
+    row = "struct(" + ", ".join(q(f.name) for f in values) + ")"
     g = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias(ROWS), F.min(row).alias("_lo"), F.max(row).alias("_hi")
+        F.expr("count(1) AS _rows"), F.expr(f"min({row}) AS _lo"), F.expr(f"max({row}) AS _hi")
     )
-    return g.select(
-        *keys,
-        *[F.col(f"_lo.{f.name}").alias(f.name) for f in values],
-        ROWS,
-        F.col("_lo").eqNullSafe(F.col("_hi")).alias(CONSISTENT),
+    return g.selectExpr(
+        *[q(k) for k in keys],
+        *[f"_lo.{q(f.name)} AS {q(f.name)}" for f in values],
+        "_rows",
+        "(_lo <=> _hi) AS _consistent",
     )
 
 
@@ -125,3 +124,16 @@ def nearest_value(
     if groups:
         return top_k_per_group(df, groups, order, 1).drop("_rank")
     return df.orderBy(*order).limit(1)
+
+
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """The same rows, with every column computed once before later filters.
+
+    The optimizer pushes a filter below the projection that defines its
+    column by copying the column's expression into the filter; for costly
+    expressions (parsing text) that means evaluating them twice or more per
+    row. Passing the row through a one-element ``inline`` is a barrier filters
+    are not pushed through, so the values are computed once, in the same
+    pipelined stage.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

@@ -11,22 +11,20 @@ Reasons, in order of precedence: ``unresolved_section``, ``bad_line``,
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstat.functions.expr import (
-    is_decimal_text,
-    is_integer_text,
-    parse_decimal,
-    parse_integer,
+    DECIMAL_TEXT,
+    INTEGER_TEXT,
     round_whole,
     split_cells,
     trim_control,
 )
-from shelfstat.operators.relational import CONSISTENT, ROWS, collapse_repeats
+from shelfstat.operators.relational import CONSISTENT, ROWS, collapse_repeats, evaluate_once
 from shelfstat.schema import MAX_LENGTH, MEASURES, WHOLE
 
 REASONS = (
@@ -39,23 +37,47 @@ REASONS = (
 )
 
 
-@dataclass
 class Load:
     """Result of loading one table.
 
     ``table``: the typed rows to store. ``quarantine``: input rows kept out,
     as ``reason`` plus the row as JSON text. ``counts``: ``reason, row_count``
     for the quarantined rows, computed from aggregates without re-joining.
+    Each is built on first use, so a report that needs only the table does
+    not pay for planning the others.
     """
 
-    name: str
-    table: DataFrame
-    quarantine: DataFrame
-    counts: DataFrame
+    def __init__(
+        self,
+        name: str,
+        table: Callable[[], DataFrame],
+        quarantine: Callable[[], DataFrame],
+        counts: Callable[[], DataFrame],
+    ):
+        self.name = name
+        self._make = {"table": table, "quarantine": quarantine, "counts": counts}
+        self._built: dict[str, DataFrame] = {}
+
+    def _get(self, part: str) -> DataFrame:
+        if part not in self._built:
+            self._built[part] = self._make[part]()
+        return self._built[part]
+
+    @property
+    def table(self) -> DataFrame:
+        return self._get("table")
+
+    @property
+    def quarantine(self) -> DataFrame:
+        return self._get("quarantine")
+
+    @property
+    def counts(self) -> DataFrame:
+        return self._get("counts")
 
 
 def _any_null(cols: list[str]) -> Column:
-    return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
+    return F.expr(" OR ".join(f"`{c}` IS NULL" for c in cols))
 
 
 def _as_quarantine(df: DataFrame, reason: str) -> DataFrame:
@@ -83,28 +105,49 @@ def dedupe_or_quarantine(
     ``rules`` are ``(reason, predicate)`` pairs; a row failing several counts
     under the first. ``finish`` maps the kept row to the stored columns.
     """
-    flagged = rows
     reason_col: Column = F.lit(None).cast("string")
     for reason, bad in reversed(rules):
         reason_col = F.when(bad, F.lit(reason)).otherwise(reason_col)
-    flagged = rows.withColumn("_reason", reason_col)
-    clean = flagged.where(F.col("_reason").isNull()).drop("_reason")
-    groups = collapse_repeats(clean, keys)
-    good = groups.where(F.col(CONSISTENT)).select(*rows.columns)
-    table = good.select(*finish) if finish else good
-
-    rejected = flagged.where(F.col("_reason").isNotNull())
-    conflicting_keys = groups.where(~F.col(CONSISTENT)).select(*keys)
-    conflicting = clean.join(conflicting_keys, keys, "left_semi")
-    quarantine = rejected.select(
-        F.col("_reason").alias("reason"), F.to_json(F.struct(*rows.columns)).alias("row")
-    ).unionByName(_as_quarantine(conflicting, "conflicting_key"))
-
-    counts = rejected.groupBy(F.col("_reason").alias("reason")).agg(
-        F.count(F.lit(1)).alias("row_count")
-    ).unionByName(
-        _count(groups.where(~F.col(CONSISTENT)), "conflicting_key", F.col(ROWS))
-    ).where(F.col("row_count") > 0)
+    cache: dict[str, DataFrame] = {}
+
+    def flagged() -> DataFrame:
+        if "flagged" not in cache:
+            cache["flagged"] = rows.withColumn("_reason", reason_col) if rules else rows
+        return cache["flagged"]
+
+    def clean() -> DataFrame:
+        if "clean" not in cache:
+            cache["clean"] = flagged().where(F.col("_reason").isNull()).drop("_reason") if rules else rows
+        return cache["clean"]
+
+    def groups() -> DataFrame:
+        if "groups" not in cache:
+            cache["groups"] = collapse_repeats(clean(), keys)
+        return cache["groups"]
+
+    def table() -> DataFrame:
+        good = groups().where(F.col(CONSISTENT)).select(*rows.columns)
+        return good.select(*finish) if finish else good
+
+    def quarantine() -> DataFrame:
+        conflicting = clean().join(groups().where(~F.col(CONSISTENT)).select(*keys), keys, "left_semi")
+        out = _as_quarantine(conflicting, "conflicting_key")
+        if rules:
+            rejected = flagged().where(F.col("_reason").isNotNull())
+            out = rejected.select(
+                F.col("_reason").alias("reason"), F.to_json(F.struct(*rows.columns)).alias("row")
+            ).unionByName(out)
+        return out
+
+    def counts() -> DataFrame:
+        out = _count(groups().where(~F.col(CONSISTENT)), "conflicting_key", F.col(ROWS))
+        if rules:
+            rejected = flagged().where(F.col("_reason").isNotNull())
+            out = rejected.groupBy(F.col("_reason").alias("reason")).agg(
+                F.count(F.lit(1)).alias("row_count")
+            ).unionByName(out)
+        return out.where(F.col("row_count") > 0)
+
     return Load(name, table, quarantine, counts)
 
 
@@ -137,8 +180,8 @@ def load_measure(raw: DataFrame, name: str, rounded: bool = True) -> Load:
     """One of the measure tables: values rounded to whole numbers (halves away
     from zero) before rows are compared, so rows equal after rounding collapse."""
     key, values = MEASURES[name]
-    conv = (lambda c: round_whole(c).alias(c)) if rounded else (lambda c: F.col(c))
-    rows = raw.select(F.col(key).cast("bigint").alias(key), *[conv(v) for v in values])
+    conv = (lambda c: f"CAST(`{c}` AS DECIMAL(18,0)) AS `{c}`") if rounded else (lambda c: f"`{c}`")
+    rows = raw.selectExpr(f"CAST(`{key}` AS BIGINT) AS `{key}`", *[conv(v) for v in values])
     return dedupe_or_quarantine(name, rows, [key], [("null_cell", _any_null(rows.columns))])
 
 
@@ -221,26 +264,33 @@ def parse_expenditure_lines(lines: DataFrame) -> DataFrame:
     ``employee_expenditure_id, salaries, benefits``. A line is good when its
     trimmed text is a lone integer id (zero pay), or has three or more cells
     whose first three are an integer id and two decimal numbers (later cells
-    are ignored). Blank lines, two-cell lines and unparsable cells are bad.
+    are ignored). Blank lines, two-cell lines and unparsable cells are bad,
+    as are numbers too large for the stored types.
     """
-    cells = split_cells(trim_control("line"))
-    body = lines.where(F.col("line_no") != 1).select(
-        "source_file", "line_no", "line", cells.alias("_cells")
+    body = lines.where("line_no != 1").select(
+        "source_file", "line_no", "line", split_cells(trim_control("line")).alias("_cells")
     )
-    n = F.size("_cells")
-    first, second, third = (F.get("_cells", i) for i in range(3))
-    one = (n == 1) & is_integer_text(first)
-    three = (n >= 3) & is_integer_text(first) & is_decimal_text(second) & is_decimal_text(third)
-    zero = F.lit(0).cast(WHOLE)
-    return body.select(
+    integer = "coalesce(({c} RLIKE '{re}') AND try_cast({c} AS BIGINT) IS NOT NULL, false)"
+    decimal = "coalesce(({c} RLIKE '{re}') AND try_cast({c} AS DECIMAL(18,0)) IS NOT NULL, false)"
+    first, second, third = "get(_cells, 0)", "get(_cells, 1)", "get(_cells, 2)"
+    one = f"(size(_cells) = 1 AND {integer.format(c=first, re=INTEGER_TEXT)})"
+    three = (
+        f"(size(_cells) >= 3 AND {integer.format(c=first, re=INTEGER_TEXT)}"
+        f" AND {decimal.format(c=second, re=DECIMAL_TEXT)} AND {decimal.format(c=third, re=DECIMAL_TEXT)})"
+    )
+    parsed = body.selectExpr(
         "source_file",
         "line_no",
         "line",
-        (one | three).alias("good"),
-        F.when(one | three, parse_integer(first)).alias("employee_expenditure_id"),
-        F.when(three, parse_decimal(second)).when(one, zero).alias("salaries"),
-        F.when(three, parse_decimal(third)).when(one, zero).alias("benefits"),
+        f"({one} OR {three}) AS good",
+        f"CASE WHEN {one} OR {three} THEN CAST({first} AS BIGINT) END AS employee_expenditure_id",
+        f"CASE WHEN {three} THEN CAST({second} AS DECIMAL(18,0)) WHEN {one} THEN CAST(0 AS DECIMAL(18,0)) END"
+        " AS salaries",
+        f"CASE WHEN {three} THEN CAST({third} AS DECIMAL(18,0)) WHEN {one} THEN CAST(0 AS DECIMAL(18,0)) END"
+        " AS benefits",
     )
+    # Callers filter on ``good``; evaluate the parse once per line first.
+    return evaluate_once(parsed)
 
 
 def employee_expenditure_bad_lines(lines: DataFrame) -> DataFrame:
@@ -261,20 +311,29 @@ def load_employee_expenditures(lines: DataFrame, strict: bool = False) -> Load:
     if strict:
         parsed = parsed.withColumn(
             "good",
-            F.when(
-                F.col("good"), F.lit(True)
-            ).otherwise(
-                F.raise_error(F.concat(F.lit("bad employee expenditure line "),
-                                       F.col("source_file"), F.lit(":"),
-                                       F.col("line_no").cast("string")))
+            F.when(F.col("good"), F.lit(True)).otherwise(
+                F.raise_error(
+                    F.concat(
+                        F.lit("bad employee expenditure line "),
+                        F.col("source_file"),
+                        F.lit(":"),
+                        F.col("line_no").cast("string"),
+                    )
+                )
             ),
         )
     rows = parsed.where(F.col("good")).select("employee_expenditure_id", "salaries", "benefits")
-    bad = parsed.where(~F.col("good"))
     load = dedupe_or_quarantine("employee_expenditures", rows, ["employee_expenditure_id"], [])
-    quarantine = bad.select(
-        F.lit("bad_line").alias("reason"),
-        F.to_json(F.struct("source_file", "line_no", "line")).alias("row"),
-    ).unionByName(load.quarantine)
-    counts = _count(bad, "bad_line").unionByName(load.counts).where(F.col("row_count") > 0)
-    return Load("employee_expenditures", load.table, quarantine, counts)
+
+    def quarantine() -> DataFrame:
+        bad = parsed.where(~F.col("good"))
+        return bad.select(
+            F.lit("bad_line").alias("reason"),
+            F.to_json(F.struct("source_file", "line_no", "line")).alias("row"),
+        ).unionByName(load.quarantine)
+
+    def counts() -> DataFrame:
+        bad = parsed.where(~F.col("good"))
+        return _count(bad, "bad_line").unionByName(load.counts).where(F.col("row_count") > 0)
+
+    return Load("employee_expenditures", lambda: load.table, quarantine, counts)

@@ -1,15 +1,16 @@
 """State, county and library profiles: summaries that combine several tables.
 
-Per-group sums of a measure are computed by first counting libraries per
-(group, measure key) and only then joining the measure table. A measure row
-shared by many libraries (one key can be shared by a large share of all
-libraries) thus reaches the join once per group instead of once per library,
-and the result still counts it once per library.
+Summaries with many metrics per state or county are written as one union of
+per-row contributions followed by one aggregate, rather than one aggregate
+and one join per metric: every metric then shares a single shuffle, and each
+partial aggregate combines map-side, so a large state costs no more than its
+share of the rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,17 +39,18 @@ def measure_sums(
     """Per group: ``libraries`` (libraries whose keys of all ``measures`` match
     loaded rows) and the sum of each ``values`` expression over them.
 
-    Libraries are first counted per (group, measure keys), so each distinct
-    key combination joins the measure tables once per group.
+    One chain of inner joins from the libraries' keys to the measure rows,
+    then one aggregate that combines map-side. A measure row shared by many
+    libraries is counted once per library; a join partition made large by a
+    shared key is split by adaptive execution.
     """
     keys = [MEASURES[m][0] for m in measures]
-    counted = t.libraries.groupBy(*groups, *keys).agg(F.count(F.lit(1)).alias("_n"))
+    rows = t.libraries.select(*groups, *keys)
     for m in measures:
-        counted = counted.join(t.table(m), MEASURES[m][0])
-    n = F.col("_n")
-    return counted.groupBy(*groups).agg(
-        F.sum(n).cast("bigint").alias("libraries"),
-        *[F.sum(expr.cast(TOTAL) * n).cast(TOTAL).alias(name) for name, expr in values.items()],
+        rows = rows.join(t.table(m), MEASURES[m][0])
+    return rows.groupBy(*groups).agg(
+        F.count(F.lit(1)).cast("bigint").alias("libraries"),
+        *[F.sum(expr.cast(TOTAL)).cast(TOTAL).alias(name) for name, expr in values.items()],
     )
 
 
@@ -60,44 +62,67 @@ def _total(measure: str) -> Column:
     return total_of(_parts(measure))
 
 
+def _library_measures(t: Tables, groups: Sequence[str], totals: dict[str, str]) -> DataFrame:
+    """Each loaded library's ``groups`` and, per measure in ``totals``, its row total
+    (null when its key is null or matches no loaded row)."""
+    rows = t.libraries.select(*groups, *[MEASURES[m][0] for m in totals])
+    for m, name in totals.items():
+        key = MEASURES[m][0]
+        rows = rows.join(t.table(m).select(key, _total(m).alias(name)), key, "left")
+    return rows.select(*groups, *totals.values())
+
+
+def _sum_or_null(name: str) -> Column:
+    return F.sum(name).cast(TOTAL).alias(name)
+
+
+def _count_or_zero(name: str) -> Column:
+    return F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name)
+
+
 def state_summary(t: Tables) -> DataFrame:
     """Per loaded state: counties, population, libraries, schools and the summed
     revenue, spending and staff of its libraries (null when none match)."""
-    states = t.states
-    counties = t.counties.groupBy("state_code").agg(
-        F.count(F.lit(1)).alias("counties"),
-        F.sum("county_population").cast("bigint").alias("state_population"),
-    )
-    libs = t.libraries.groupBy("state_code").agg(F.count(F.lit(1)).alias("libraries"))
-    schools = t.schools.groupBy("state_code").agg(F.count(F.lit(1)).alias("schools"))
-    sums = [
-        measure_sums(t, ["state_code"], [m], {name: _total(m)}).drop("libraries")
-        for m, name in (
-            ("operating_revenues", "total_operating_revenue"),
-            ("capital_revenues", "total_capital_revenue"),
-            ("collection_expenditures", "total_collection_expenditures"),
-            ("employee_expenditures", "total_employee_expenditures"),
-            ("staff_members_counts", "total_staff"),
-        )
+    totals = {
+        "operating_revenues": "total_operating_revenue",
+        "capital_revenues": "total_capital_revenue",
+        "collection_expenditures": "total_collection_expenditures",
+        "employee_expenditures": "total_employee_expenditures",
+        "staff_members_counts": "total_staff",
+    }
+    none = F.lit(None)
+    zero_totals = [none.cast(TOTAL).alias(n) for n in totals.values()]
+    parts = [
+        t.counties.select(
+            "state_code", F.lit(1).alias("counties"), F.col("county_population").cast("bigint").alias("pop"),
+            F.lit(0).alias("libraries"), F.lit(0).alias("schools"), *zero_totals,
+        ),
+        _library_measures(t, ["state_code"], totals).select(
+            "state_code", F.lit(0).alias("counties"), none.cast("bigint").alias("pop"),
+            F.lit(1).alias("libraries"), F.lit(0).alias("schools"),
+            *[F.col(n).cast(TOTAL).alias(n) for n in totals.values()],
+        ),
+        t.schools.select(
+            "state_code", F.lit(0).alias("counties"), none.cast("bigint").alias("pop"),
+            F.lit(0).alias("libraries"), F.lit(1).alias("schools"), *zero_totals,
+        ),
     ]
-    out = states.join(counties, "state_code", "left").join(libs, "state_code", "left").join(
-        schools, "state_code", "left"
+    per_state = reduce(lambda a, b: a.unionByName(b), parts).groupBy("state_code").agg(
+        _count_or_zero("counties"),
+        F.sum("pop").cast("bigint").alias("state_population"),
+        _count_or_zero("libraries"),
+        _count_or_zero("schools"),
+        *[_sum_or_null(n) for n in totals.values()],
     )
-    for s in sums:
-        out = out.join(s, "state_code", "left")
     zero = F.lit(0).cast("bigint")
-    return out.select(
+    return t.states.join(per_state, "state_code", "left").select(
         "state_code",
         "state_alpha_code",
-        F.coalesce(F.col("counties").cast("bigint"), zero).alias("counties"),
+        F.coalesce("counties", zero).alias("counties"),
         "state_population",
-        F.coalesce(F.col("libraries").cast("bigint"), zero).alias("libraries"),
-        F.coalesce(F.col("schools").cast("bigint"), zero).alias("schools"),
-        "total_operating_revenue",
-        "total_capital_revenue",
-        "total_collection_expenditures",
-        "total_employee_expenditures",
-        "total_staff",
+        F.coalesce("libraries", zero).alias("libraries"),
+        F.coalesce("schools", zero).alias("schools"),
+        *totals.values(),
     )
 
 
@@ -105,23 +130,22 @@ def county_summary(t: Tables) -> DataFrame:
     """Per loaded county of a loaded state: libraries and summed operating
     revenue, pay and staff of its libraries (null when none match)."""
     keys = ["state_code", "county_code"]
-    libs = t.libraries.groupBy(*keys).agg(F.count(F.lit(1)).alias("libraries"))
-    out = geo_states(t).join(libs, keys, "left")
-    for m, name in (
-        ("operating_revenues", "total_operating_revenue"),
-        ("employee_expenditures", "total_employee_expenditures"),
-        ("staff_members_counts", "total_staff"),
-    ):
-        out = out.join(measure_sums(t, keys, [m], {name: _total(m)}).drop("libraries"), keys, "left")
-    return out.select(
+    totals = {
+        "operating_revenues": "total_operating_revenue",
+        "employee_expenditures": "total_employee_expenditures",
+        "staff_members_counts": "total_staff",
+    }
+    per_county = _library_measures(t, keys, totals).groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("bigint").alias("libraries"),
+        *[_sum_or_null(n) for n in totals.values()],
+    )
+    return geo_states(t).join(per_county, keys, "left").select(
         "state_code",
         "county_code",
         "county_name",
         "county_population",
-        F.coalesce(F.col("libraries").cast("bigint"), F.lit(0).cast("bigint")).alias("libraries"),
-        "total_operating_revenue",
-        "total_employee_expenditures",
-        "total_staff",
+        F.coalesce(F.col("libraries"), F.lit(0).cast("bigint")).alias("libraries"),
+        *totals.values(),
     )
 
 

@@ -25,7 +25,7 @@ MAX_TARGET = 1e15
 
 def total_of(cols: Sequence[str]) -> Column:
     """Exact sum of whole-number columns as ``decimal(38,0)``."""
-    return reduce(lambda a, b: a + b, [F.col(c).cast(TOTAL) for c in cols]).cast(TOTAL)
+    return F.expr("CAST(" + " + ".join(f"CAST(`{c}` AS DECIMAL(38,0))" for c in cols) + " AS DECIMAL(38,0))")
 
 
 def with_measure(libraries: DataFrame, t: Tables, measure: str) -> DataFrame:

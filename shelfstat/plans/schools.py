@@ -92,17 +92,23 @@ def load_schools_from(resolved: DataFrame) -> Load:
         ["school_code"],
         [],
     )
-    rejected = flagged.where(F.col("_reason").isNotNull())
-    quarantine = rejected.select(
-        F.col("_reason").alias("reason"),
-        F.to_json(F.struct("source_file", "line_no", "school_code", "school_name")).alias("row"),
-    ).unionByName(load.quarantine)
-    counts = (
-        rejected.groupBy(F.col("_reason").alias("reason"))
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .unionByName(load.counts)
-    )
-    return Load("schools", load.table, quarantine, counts)
+
+    def quarantine() -> DataFrame:
+        rejected = flagged.where(F.col("_reason").isNotNull())
+        return rejected.select(
+            F.col("_reason").alias("reason"),
+            F.to_json(F.struct("source_file", "line_no", "school_code", "school_name")).alias("row"),
+        ).unionByName(load.quarantine)
+
+    def counts() -> DataFrame:
+        rejected = flagged.where(F.col("_reason").isNotNull())
+        return (
+            rejected.groupBy(F.col("_reason").alias("reason"))
+            .agg(F.count(F.lit(1)).alias("row_count"))
+            .unionByName(load.counts)
+        )
+
+    return Load("schools", lambda: load.table, quarantine, counts)
 
 
 def load_schools(

@@ -25,6 +25,8 @@ def build_session(master: str | None = None, app: str = "shelfstat", **conf: str
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # keep small shuffles spread over the cores instead of one task
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         "spark.sql.session.timeZone": "UTC",
         **conf,
     }

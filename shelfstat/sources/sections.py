@@ -19,7 +19,7 @@ Only step 3 shuffles the lines, once, on (file, bucket).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstat.functions.expr import trim_control
@@ -41,35 +41,29 @@ def tag_sections(
         raise ValueError("bucket_lines must be positive")
     t = lines.select("source_file", "line_no", trim_control("line").alias("text"))
     if skip_first_line:
-        t = t.where(F.col("line_no") != 1)
-    t = t.withColumn("is_heading", ~F.col("text").contains("\t")).withColumn(
-        "_bucket", F.floor(F.col("line_no") / F.lit(bucket_lines)).cast("bigint")
+        t = t.where("line_no != 1")
+    t = t.selectExpr(
+        "source_file",
+        "line_no",
+        "text",
+        "NOT contains(text, '\\t') AS is_heading",
+        f"CAST(floor(line_no / {int(bucket_lines)}) AS BIGINT) AS _bucket",
     )
-    heading_text = F.when(F.col("is_heading"), F.col("text"))
-
     # Last heading of each bucket; buckets without one still get a row.
     buckets = t.groupBy("source_file", "_bucket").agg(
-        F.max_by(heading_text, F.when(F.col("is_heading"), F.col("line_no"))).alias("_last")
-    )
-    earlier = (
-        Window.partitionBy("source_file")
-        .orderBy("_bucket")
-        .rowsBetween(Window.unboundedPreceding, -1)
+        F.expr("max_by(CASE WHEN is_heading THEN text END, CASE WHEN is_heading THEN line_no END) AS _last")
     )
-    carried = buckets.select(
-        "source_file", "_bucket", F.last("_last", ignorenulls=True).over(earlier).alias("_carried")
+    carried = buckets.selectExpr(
+        "source_file",
+        "_bucket",
+        "last(_last, true) OVER (PARTITION BY source_file ORDER BY _bucket"
+        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _carried",
     )
-
-    upto_here = (
-        Window.partitionBy("source_file", "_bucket")
-        .orderBy("line_no")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = t.selectExpr(
+        "*",
+        "last(CASE WHEN is_heading THEN text END, true) OVER (PARTITION BY source_file, _bucket"
+        " ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _inside",
     )
-    inside = t.withColumn("_inside", F.last(heading_text, ignorenulls=True).over(upto_here))
-    return inside.join(carried, ["source_file", "_bucket"], "left").select(
-        "source_file",
-        "line_no",
-        "is_heading",
-        F.coalesce("_inside", "_carried").alias("section"),
-        "text",
+    return inside.join(carried, ["source_file", "_bucket"], "left").selectExpr(
+        "source_file", "line_no", "is_heading", "coalesce(_inside, _carried) AS section", "text"
     )
