@@ -43,21 +43,40 @@ class StoredTables(Tables):
         return df
 
 
+def _check_key(spark: SparkSession, name: str, path: str) -> None:
+    df = spark.read.parquet(path)
+    keys = list(KEYS[name])
+    null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    bad = df.groupBy(*keys).count().where((F.col("count") > 1) | null_key)
+    if not bad.isEmpty():
+        raise ValueError(f"table {name!r} breaks its primary key; nothing was replaced")
+
+
 def _validate(spark: SparkSession, staged: dict[str, str]) -> None:
     """Key and not-null rules on the staged tables; raises on any violation."""
-    for name, path in staged.items():
-        if name not in LOADED:
-            continue
-        df = spark.read.parquet(path)
-        keys = list(KEYS[name])
-        null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-        bad = df.groupBy(*keys).count().where((F.col("count") > 1) | null_key)
-        if not bad.isEmpty():
-            raise ValueError(f"table {name!r} breaks its primary key; nothing was replaced")
-
-
-def _side_outputs(t: LoadedTables) -> dict[str, DataFrame]:
-    """Quarantined rows, school rejects and check findings stored next to the tables."""
+    checks = {name: path for name, path in staged.items() if name in LOADED}
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for f in [pool.submit(_check_key, spark, name, path) for name, path in checks.items()]:
+            f.result()
+
+
+class StagedTables(Tables):
+    """Tables just written to staging folders, read back for the checks."""
+
+    def __init__(self, spark: SparkSession, staged: dict[str, str]):
+        self.spark = spark
+        self.staged = staged
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.schema(LOADED[name]).parquet(self.staged[name])
+
+
+def _side_outputs(t: LoadedTables, written: Tables | None = None) -> dict[str, DataFrame]:
+    """Quarantined rows, school rejects and check findings stored next to the tables.
+
+    ``written`` gives the typed tables as already stored, so the reference
+    check reads them instead of loading them again.
+    """
     quarantine = None
     for load in t.all_loads():
         q = load.quarantine.select(F.lit(load.name).alias("table_name"), "reason", "row")
@@ -66,16 +85,28 @@ def _side_outputs(t: LoadedTables) -> dict[str, DataFrame]:
         "quarantine": quarantine,
         "school_rejects": school_rejects(t.resolved_school_lines()),
         "check_primary_keys": C.check_primary_keys(t),
-        "check_foreign_keys": C.check_foreign_keys(t),
+        "check_foreign_keys": C.check_foreign_keys(written or t),
         "check_columns": C.check_columns(t),
     }
 
 
+def _stage_all(outputs: dict[str, DataFrame], target: str, run_id: str) -> dict[str, str]:
+    # Independent writes run as concurrent Spark jobs so small tables do not
+    # leave the cluster idle while a large one finishes.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        futures = {name: pool.submit(store.stage, df, target, name, run_id) for name, df in outputs.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def _count_stored(spark: SparkSession, root: str, name: str) -> int:
+    df = store.read_stored(spark, root, name)
+    return 0 if df is None else df.count()
+
+
 def _counts(spark: SparkSession, root: str, names) -> DataFrame:
-    rows = []
-    for name in names:
-        df = store.read_stored(spark, root, name)
-        rows.append((name, 0 if df is None else df.count()))
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        futures = [(name, pool.submit(_count_stored, spark, root, name)) for name in names]
+        rows = [(name, f.result()) for name, f in futures]
     return spark.createDataFrame(rows, COUNTS_SCHEMA)
 
 
@@ -88,14 +119,9 @@ def seed_all(spark: SparkSession, input_dir: str, target: str, **load_options) -
     """
     t = loaded(spark, input_dir, **load_options)
     run_id = store.new_run_id()
-    outputs = {name: t.table(name) for name in TABLE_ORDER}
-    outputs.update(_side_outputs(t))
-    # Independent writes run as concurrent Spark jobs so small tables do not
-    # leave the cluster idle while a large one finishes.
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        futures = {name: pool.submit(store.stage, df, target, name, run_id) for name, df in outputs.items()}
-        staged = {name: f.result() for name, f in futures.items()}
+    staged = _stage_all({name: t.table(name) for name in TABLE_ORDER}, target, run_id)
     _validate(spark, staged)
+    staged.update(_stage_all(_side_outputs(t, StagedTables(spark, staged)), target, run_id))
     for name, path in staged.items():
         store.publish(spark, path, target, name, run_id)
     return _counts(spark, target, TABLE_ORDER)
@@ -189,11 +215,11 @@ def report_batch(
     t = ensure_loaded(spark, input_dir, target)
     params = {"n": n, "id1": id1, "id2": id2}
     run_id = store.new_run_id()
+    reports = {name: fn(t, *[params[p] for p in names]) for _, (name, fn, names) in sorted(MENU.items())}
+    staged = _stage_all(reports, output, run_id)
     rows = []
-    for _, (name, fn, names) in sorted(MENU.items()):
-        df = fn(t, *[params[p] for p in names])
-        path = store.write_table(spark, df, output, name, run_id)
-        rows.append((name, spark.read.parquet(path).count()))
+    for name, path in staged.items():
+        rows.append((name, spark.read.parquet(store.publish(spark, path, output, name, run_id)).count()))
     schema = T.StructType(
         [T.StructField("report", T.StringType()), T.StructField("row_count", T.LongType())]
     )
