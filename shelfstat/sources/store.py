@@ -28,7 +28,8 @@ def new_run_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path``, and the path as a Hadoop ``Path``."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -36,7 +37,7 @@ def _fs(spark: SparkSession, path: str):
 
 def current_version(spark: SparkSession, root: str, table: str) -> str | None:
     """Path of the table's current version, or None when it has never been stored."""
-    fs, p = _fs(spark, f"{root}/{table}")
+    fs, p = hadoop_path(spark, f"{root}/{table}")
     if not fs.exists(p):
         return None
     names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
@@ -66,7 +67,7 @@ def stage(df: DataFrame, root: str, table: str, run_id: str) -> str:
 
 
 def version_exists(spark: SparkSession, root: str, table: str, run_id: str) -> bool:
-    fs, p = _fs(spark, f"{root}/{table}/{VERSION_PREFIX}{run_id}")
+    fs, p = hadoop_path(spark, f"{root}/{table}/{VERSION_PREFIX}{run_id}")
     return bool(fs.exists(p))
 
 
@@ -78,8 +79,8 @@ def publish(spark: SparkSession, staged: str, root: str, table: str, run_id: str
     version stands.
     """
     dst = f"{root}/{table}/{VERSION_PREFIX}{run_id}"
-    fs, s = _fs(spark, staged)
-    _, d = _fs(spark, dst)
+    fs, s = hadoop_path(spark, staged)
+    _, d = hadoop_path(spark, dst)
     if fs.exists(d):
         return dst
     if not fs.rename(s, d):
@@ -89,7 +90,7 @@ def publish(spark: SparkSession, staged: str, root: str, table: str, run_id: str
 
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder this process created earlier in the same run."""
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_path(spark, path)
     fs.delete(p, True)
 
 
