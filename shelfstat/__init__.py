@@ -1,6 +1,6 @@
 """shelfstat: public-library statistics on Spark.
 
-Loads the library survey inputs into ten typed, validated tables, checks their
+Loads the library statistics inputs into ten typed, validated tables, checks their
 key and null rules, and answers reports over them as lazy DataFrames.
 
 Layout:

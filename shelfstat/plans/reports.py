@@ -70,7 +70,6 @@ def operating_revenue_totals(t: Tables) -> DataFrame:
     )
 
 
-# R1
 def closest_operating_revenue(t: Tables, n: float) -> DataFrame:
     """The one library whose total operating revenue is nearest to ``n``.
 
@@ -84,7 +83,6 @@ def closest_operating_revenue(t: Tables, n: float) -> DataFrame:
     return best.select("library_name", "total_operating_revenue", F.lit(n).alias("n"))
 
 
-# R2
 def libraries_by_id(t: Tables, id1: str | None, id2: str | None) -> DataFrame:
     """Libraries whose id equals ``id1`` or ``id2`` exactly (case and spaces count).
 
@@ -105,7 +103,6 @@ def libraries_by_id_ignore_case(t: Tables, id1: str | None, id2: str | None) ->
     return t.libraries.where(cond).select("library_id", "library_name")
 
 
-# R3
 def avg_databases_in_small_states(t: Tables, max_counties: int = 5) -> DataFrame:
     """Per county of states with fewer than ``max_counties`` loaded counties:
     summed state-licensed databases over the number of libraries with a
@@ -143,7 +140,6 @@ def _staff_and_pay_rows(t: Tables) -> DataFrame:
     return with_measure(with_measure(libs, t, "staff_members_counts"), t, "employee_expenditures")
 
 
-# R4
 def top_average_pay(t: Tables, k: int = 10) -> DataFrame:
     """The ``k`` libraries with the highest (salaries + benefits) / (librarians + employees).
 
@@ -178,7 +174,6 @@ def state_population(t: Tables) -> DataFrame:
     )
 
 
-# R5
 def schools_with_state_population(t: Tables) -> DataFrame:
     """Each loaded school with the summed county population of its state."""
     pop = state_population(t).select("state_code", "state_alpha_code", "state_population")
@@ -187,7 +182,6 @@ def schools_with_state_population(t: Tables) -> DataFrame:
     )
 
 
-# R6
 def top_counties_by_libraries(t: Tables, k: int = 10) -> DataFrame:
     """The ``k`` counties with the most libraries, with the school count of their state.
 
@@ -244,7 +238,6 @@ def total_cost_rows(t: Tables) -> DataFrame:
     )
 
 
-# R7
 def top_total_cost(t: Tables, k: int = 10) -> DataFrame:
     """The ``k`` libraries with the largest total cost (revenue left after spending)."""
     return top_k(
@@ -255,7 +248,6 @@ def top_total_cost(t: Tables, k: int = 10) -> DataFrame:
     )
 
 
-# R8
 def staff_and_pay(t: Tables) -> DataFrame:
     """Staff counts and pay per library, largest staff first."""
     rows = _staff_and_pay_rows(t).select(
@@ -291,13 +283,12 @@ def _county_library_groups(pairs: DataFrame) -> DataFrame:
     )
 
 
-# R9
 def library_count_per_county(t: Tables, match_state: bool = False) -> DataFrame:
     """Libraries per (state letters, county name, population).
 
-    By default libraries match counties on county code alone, as the source
-    report does: a county counts the libraries of every state that uses its
-    code. ``match_state=True`` joins on state and county code together.
+    By default libraries match counties on county code alone, the report's
+    long-standing definition kept for comparability: a county counts the
+    libraries of every state that uses its code. ``match_state=True`` joins on state and county code together.
     Libraries are counted per code first, so no library x county pairs are built.
     """
     keys = ["state_code", "county_code"] if match_state else ["county_code"]
@@ -311,7 +302,6 @@ def library_count_per_county_by_state(t: Tables) -> DataFrame:
     return library_count_per_county(t, match_state=True)
 
 
-# R10
 def database_counts(t: Tables) -> DataFrame:
     """Cooperative agreements and state-licensed databases per library, largest total first."""
     rows = with_measure(
@@ -333,7 +323,6 @@ def database_counts(t: Tables) -> DataFrame:
     )
 
 
-# R11
 def library_addresses(t: Tables) -> DataFrame:
     """Postal address of each library with state letters, county name and whole-degree coordinates."""
     return (
@@ -365,25 +354,21 @@ def measure_ranking(t: Tables, measure: str, total_name: str) -> DataFrame:
     )
 
 
-# R12
 def capital_revenue_ranking(t: Tables) -> DataFrame:
     """Four capital revenue sources per library and their total."""
     return measure_ranking(t, "capital_revenues", "total_capital_revenue")
 
 
-# R13
 def operating_revenue_ranking(t: Tables) -> DataFrame:
     """Four operating revenue sources per library and their total."""
     return measure_ranking(t, "operating_revenues", "total_operating_revenue")
 
 
-# R14
 def collection_expenditure_ranking(t: Tables) -> DataFrame:
     """Print, digital and other collection spending per library and their total."""
     return measure_ranking(t, "collection_expenditures", "total_collection_expenditures")
 
 
-# R15
 def low_librarian_share(t: Tables, threshold: float = 15.0) -> DataFrame:
     """Counties where librarians are on average under ``threshold`` % of library staff.
 
@@ -410,7 +395,6 @@ def low_librarian_share(t: Tables, threshold: float = 15.0) -> DataFrame:
     )
 
 
-# R16
 def population_per_library(t: Tables, k: int | None = None) -> DataFrame:
     """Residents per library for counties of states that have a school, highest first.
 

@@ -1,4 +1,4 @@
-"""Reading the survey's original text files into the raw input tables.
+"""Reading the original text files of the library statistics into the raw input tables.
 
 The files are plain text: white-space, comma or tab separated cells bound to
 columns by position, a header line to skip (except in the name lookup), and

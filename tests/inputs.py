@@ -1,4 +1,4 @@
-"""Small handwritten inputs for edge-case tests."""
+"""Small handwritten inputs for edge-case tests (all values are made up)."""
 
 from __future__ import annotations
 

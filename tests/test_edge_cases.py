@@ -45,6 +45,7 @@ def test_repeats_collapse_and_conflicts_are_quarantined(spark):
 def test_expenditure_lines(spark):
     from shelfstat.schema import RAW
 
+    # made-up lines for the test, several deliberately malformed
     lines = spark.createDataFrame(
         [
             ("f", 1, "ID SALARIES BENEFITS"),  # header
