@@ -380,3 +380,7 @@ def stream_load_employee_expenditures(spark: SparkSession, input_dir: str) -> Da
     return ST.stream_load_employee_expenditures(
         spark, f"{input_dir}/employee_expenditure_lines.parquet", root, ckpt
     )
+
+
+def county_measure_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
+    return P.county_measure_coverage(loaded(spark, input_dir))

@@ -518,3 +518,27 @@ def approx_operating_revenue_quantiles_by_state(t: Tables, accuracy: int = 10000
         "libraries",
         *[F.col("_q")[i].cast(TOTAL).alias(name) for i, name in enumerate(["p25", "p50", "p75", "p90"])],
     )
+
+
+def county_measure_coverage(t: Tables) -> DataFrame:
+    """Per loaded county of a loaded state: its libraries and, for each of the
+    six measures, how many of them lack it (key null or matching no loaded row).
+
+    A data-quality view for deciding which county figures can be trusted:
+    every library-level report silently drops libraries missing its measure.
+    One pass: each library's six keys are checked with left joins to the
+    loaded ids, then one aggregate per county.
+    """
+    keys = ["state_code", "county_code"]
+    rows = t.libraries.select(*keys, *MEASURE_KEYS)
+    for name, (key, _) in MEASURES.items():
+        ids = t.table(name).select(key, F.lit(True).alias(f"_has_{key}"))
+        rows = rows.join(ids, key, "left")
+    per_county = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("bigint").alias("libraries"),
+        *[
+            F.count_if(F.col(f"_has_{key}").isNull()).cast("bigint").alias(f"missing_{name}")
+            for name, (key, _) in MEASURES.items()
+        ],
+    )
+    return geo_states(t).select(*keys, "county_name").join(per_county, keys)
