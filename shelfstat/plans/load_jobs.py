@@ -119,11 +119,19 @@ def seed_all(spark: SparkSession, input_dir: str, target: str, **load_options) -
     """
     t = loaded(spark, input_dir, **load_options)
     run_id = store.new_run_id()
+    # Aggregate each input by its key once and write it: the table, the
+    # conflicting keys and the quarantine counts are all read from there.
+    loads = t.all_loads()
+    scratch = _stage_all({f"_keys_{load.name}": load.groups for load in loads}, target, run_id)
+    for load in loads:
+        load.use_groups(spark.read.parquet(scratch[f"_keys_{load.name}"]))
     staged = _stage_all({name: t.table(name) for name in TABLE_ORDER}, target, run_id)
     _validate(spark, staged)
     staged.update(_stage_all(_side_outputs(t, StagedTables(spark, staged)), target, run_id))
     for name, path in staged.items():
         store.publish(spark, path, target, name, run_id)
+    for path in scratch.values():
+        store.remove_own(spark, path)
     return _counts(spark, target, TABLE_ORDER)
 
 

@@ -53,10 +53,29 @@ class Load:
         table: Callable[[], DataFrame],
         quarantine: Callable[[], DataFrame],
         counts: Callable[[], DataFrame],
+        groups: Callable[[], DataFrame] | None = None,
+        use_groups: Callable[[DataFrame], None] | None = None,
     ):
         self.name = name
         self._make = {"table": table, "quarantine": quarantine, "counts": counts}
         self._built: dict[str, DataFrame] = {}
+        self._groups = groups
+        self._use_groups = use_groups
+
+    @property
+    def groups(self) -> DataFrame:
+        """The per-key aggregate the table, conflicts and counts derive from."""
+        if self._groups is None:
+            raise AttributeError(f"{self.name} has no per-key aggregate")
+        return self._groups()
+
+    def use_groups(self, groups: DataFrame) -> None:
+        """Derive everything from ``groups`` (the per-key aggregate, already
+        written once) instead of aggregating the input again."""
+        if self._use_groups is None:
+            raise AttributeError(f"{self.name} has no per-key aggregate")
+        self._use_groups(groups)
+        self._built.clear()
 
     def _get(self, part: str) -> DataFrame:
         if part not in self._built:
@@ -148,7 +167,10 @@ def dedupe_or_quarantine(
             ).unionByName(out)
         return out.where(F.col("row_count") > 0)
 
-    return Load(name, table, quarantine, counts)
+    def use_groups(df: DataFrame) -> None:
+        cache["groups"] = df
+
+    return Load(name, table, quarantine, counts, groups, use_groups)
 
 
 def load_states(raw: DataFrame) -> Load:
@@ -336,4 +358,11 @@ def load_employee_expenditures(lines: DataFrame, strict: bool = False) -> Load:
         bad = parsed.where(~F.col("good"))
         return _count(bad, "bad_line").unionByName(load.counts).where(F.col("row_count") > 0)
 
-    return Load("employee_expenditures", lambda: load.table, quarantine, counts)
+    return Load(
+        "employee_expenditures",
+        lambda: load.table,
+        quarantine,
+        counts,
+        lambda: load.groups,
+        load.use_groups,
+    )

@@ -23,7 +23,12 @@ def test_seed_all_is_repeatable_and_equals_loaders(spark, odd_dir):
     assert first == {name: t.table(name).count() for name in TABLE_ORDER}
     stored = J.StoredTables(spark, target)
     assert sorted(stored.libraries.collect()) == sorted(t.libraries.collect())
-    assert store.read_stored(spark, target, "quarantine").count() > 0
+    stored_q = store.read_stored(spark, target, "quarantine").groupBy("table_name", "reason").count()
+    from shelfstat.plans.checks import quarantine_summary
+
+    assert sorted(tuple(r) for r in stored_q.collect()) == sorted(
+        tuple(r) for r in quarantine_summary(t).collect()
+    )
 
 
 def test_seed_if_empty_fills_only_missing_tables(spark, odd_dir):
