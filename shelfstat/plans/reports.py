@@ -97,9 +97,10 @@ def libraries_by_id(t: Tables, id1: str | None, id2: str | None) -> DataFrame:
 
 def libraries_by_id_ignore_case(t: Tables, id1: str | None, id2: str | None) -> DataFrame:
     """As :func:`libraries_by_id`, comparing after removing trailing spaces and lower-casing."""
-    keys = [i.rstrip(" ").lower() for i in (id1, id2) if i is not None]
+    # parameters are normalised by the same Spark functions as the ids
+    keys = [F.lower(F.rtrim(F.lit(i))) for i in (id1, id2) if i is not None]
     norm = F.lower(F.rtrim(F.col("library_id")))
-    cond = norm.isin(keys) if keys else F.lit(False)
+    cond = norm.isin(*keys) if keys else F.lit(False)
     return t.libraries.where(cond).select("library_id", "library_name")
 
 
