@@ -12,7 +12,6 @@ Reasons, in order of precedence: ``unresolved_section``, ``bad_line``,
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ from shelfstat.functions.expr import (
     trim_control,
 )
 from shelfstat.operators.relational import CONSISTENT, ROWS, collapse_repeats, evaluate_once
-from shelfstat.schema import MAX_LENGTH, MEASURES, WHOLE
+from shelfstat.schema import MAX_LENGTH, MEASURES
 
 REASONS = (
     "unresolved_section",
