@@ -110,6 +110,17 @@ def _counts(spark: SparkSession, root: str, names) -> DataFrame:
     return spark.createDataFrame(rows, COUNTS_SCHEMA)
 
 
+def _aggregate_once(spark: SparkSession, t: LoadedTables, target: str, run_id: str) -> list[str]:
+    """Aggregate each input by its key once and write it to scratch folders of
+    this run; the tables, conflicting keys and quarantine counts are then all
+    read from there. Returns the scratch paths, for removal at the end."""
+    loads = t.all_loads()
+    scratch = _stage_all({f"_keys_{load.name}": load.groups for load in loads}, target, run_id)
+    for load in loads:
+        load.use_groups(spark.read.parquet(scratch[f"_keys_{load.name}"]))
+    return list(scratch.values())
+
+
 def seed_all(spark: SparkSession, input_dir: str, target: str, **load_options) -> DataFrame:
     """Load all ten tables from ``input_dir`` and replace them under ``target``.
 
@@ -119,18 +130,13 @@ def seed_all(spark: SparkSession, input_dir: str, target: str, **load_options) -
     """
     t = loaded(spark, input_dir, **load_options)
     run_id = store.new_run_id()
-    # Aggregate each input by its key once and write it: the table, the
-    # conflicting keys and the quarantine counts are all read from there.
-    loads = t.all_loads()
-    scratch = _stage_all({f"_keys_{load.name}": load.groups for load in loads}, target, run_id)
-    for load in loads:
-        load.use_groups(spark.read.parquet(scratch[f"_keys_{load.name}"]))
+    scratch = _aggregate_once(spark, t, target, run_id)
     staged = _stage_all({name: t.table(name) for name in TABLE_ORDER}, target, run_id)
     _validate(spark, staged)
     staged.update(_stage_all(_side_outputs(t, StagedTables(spark, staged)), target, run_id))
     for name, path in staged.items():
         store.publish(spark, path, target, name, run_id)
-    for path in scratch.values():
+    for path in scratch:
         store.remove_own(spark, path)
     return _counts(spark, target, TABLE_ORDER)
 
@@ -144,15 +150,19 @@ def seed_if_empty(spark: SparkSession, input_dir: str, target: str, **load_optio
     """
     t = loaded(spark, input_dir, **load_options)
     todo = [name for name in TABLE_ORDER if not store.is_filled(spark, target, name)]
-    for name in todo:
-        run_id = store.new_run_id()
-        path = store.stage(t.table(name), target, name, run_id)
-        _validate(spark, {name: path})
-        store.publish(spark, path, target, name, run_id)
     if todo:
+        scratch = _aggregate_once(spark, t, target, store.new_run_id())
+        for name in todo:
+            run_id = store.new_run_id()
+            path = store.stage(t.table(name), target, name, run_id)
+            _validate(spark, {name: path})
+            store.publish(spark, path, target, name, run_id)
         side_run = store.new_run_id()
-        for name, df in _side_outputs(t).items():
-            store.write_table(spark, df, target, name, side_run)
+        staged = _stage_all(_side_outputs(t), target, side_run)
+        for name, path in staged.items():
+            store.publish(spark, path, target, name, side_run)
+        for path in scratch:
+            store.remove_own(spark, path)
     return _counts(spark, target, TABLE_ORDER)
 
 
