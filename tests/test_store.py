@@ -73,3 +73,11 @@ def test_run_report_loads_first_and_report_batch_writes_each(spark, odd_dir):
     summary = {r.report: r.row_count for r in J.report_batch(spark, odd_dir, target, out, 1e6, "x", None).collect()}
     assert len(summary) == 17 and summary["top_total_cost"] == 10
     assert store.read_stored(spark, out, "staff_and_pay").count() == summary["staff_and_pay"]
+
+
+def test_reset_empties_every_table_and_fill_refills(spark, odd_dir):
+    target = tempfile.mkdtemp(prefix="store-test-")
+    J.seed_all(spark, odd_dir, target)
+    assert set(counts(J.reset_tables(spark, target)).values()) == {0}
+    refilled = counts(J.seed_if_empty(spark, odd_dir, target))
+    assert refilled == counts(J.seed_all(spark, odd_dir, tempfile.mkdtemp(prefix="store-test-")))
