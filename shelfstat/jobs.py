@@ -361,7 +361,7 @@ def write_library_profile(spark: SparkSession, input_dir: str, output: str | Non
 
 
 def _stream_paths(spark: SparkSession, input_dir: str, name: str) -> tuple[str, str]:
-    base = work_path(spark, "streams", folder_key(input_dir), name)
+    base = work_path(spark, "streams", ST.STATE_LAYOUT, folder_key(input_dir), name)
     return f"{base}/tables", f"{base}/checkpoint"
 
 
