@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfstat import __version__
 from shelfstat.plans import checks as C
 from shelfstat.plans import load_jobs as J
 from shelfstat.plans import loaders as L
@@ -305,11 +306,11 @@ def approx_operating_revenue_quantiles_by_state(spark: SparkSession, input_dir:
 
 # ---------------------------------------------------------------------------
 # Stored tables. ``target`` defaults to a folder under the shared work folder
-# (``spark.checkpoint.dir``), one per input folder.
+# (``spark.checkpoint.dir``), one per package version and input folder.
 
 
 def _target(spark: SparkSession, input_dir: str, target: str | None) -> str:
-    return target or work_path(spark, "stored", folder_key(input_dir))
+    return target or work_path(spark, "stored", __version__, folder_key(input_dir))
 
 
 def seed_all(spark: SparkSession, input_dir: str, target: str | None = None) -> DataFrame:
@@ -341,13 +342,13 @@ def report_batch(
     output: str | None = None,
 ) -> DataFrame:
     tgt = _target(spark, input_dir, target)
-    out = output or work_path(spark, "reports", folder_key(input_dir))
+    out = output or work_path(spark, "reports", __version__, folder_key(input_dir))
     return J.report_batch(spark, input_dir, tgt, out, n, id1, id2)
 
 
 def write_library_profile(spark: SparkSession, input_dir: str, output: str | None = None) -> DataFrame:
     """Store the library profile as a table and return the stored rows."""
-    out = output or work_path(spark, "profiles", folder_key(input_dir))
+    out = output or work_path(spark, "profiles", __version__, folder_key(input_dir))
     from shelfstat.sources import store
 
     path = store.write_table(spark, P.library_profile(loaded(spark, input_dir)), out, "library_profile")
