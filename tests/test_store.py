@@ -81,3 +81,13 @@ def test_reset_empties_every_table_and_fill_refills(spark, odd_dir):
     assert set(counts(J.reset_tables(spark, target)).values()) == {0}
     refilled = counts(J.seed_if_empty(spark, odd_dir, target))
     assert refilled == counts(J.seed_all(spark, odd_dir, tempfile.mkdtemp(prefix="store-test-")))
+
+
+def test_library_profile_is_stored(spark, odd_dir):
+    from shelfstat import jobs
+    from shelfstat.plans.profiles import library_profile
+
+    out = tempfile.mkdtemp(prefix="profile-test-")
+    stored = jobs.write_library_profile(spark, odd_dir, out)
+    assert store.current_version(spark, out, "library_profile") is not None
+    assert sorted(stored.collect()) == sorted(library_profile(loaded(spark, odd_dir)).collect())
