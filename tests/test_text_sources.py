@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from shelfstat.schema import RAW
@@ -74,3 +76,17 @@ def test_round_trip_of_clean_inputs(spark, odd_dir):
             # and a carriage return before the line feed is part of the line end
             want = sorted((LAYOUTS[name].file, r[1], r[2].rstrip("\r")) for r in want)
         assert sorted(got) == want, name
+
+
+def test_short_or_bad_cells(spark):
+    folder = tempfile.mkdtemp(prefix="text-test-")
+    path = os.path.join(folder, "county.csv")
+    with open(path, "w") as fh:
+        # made-up county lines for the test: a good one, a short one, a bad number
+        fh.write("STATE,COUNTY,POP,NAME\n1,3,100,Ash County, North\n2,5\n3,x,10,Bad\n")
+    from shelfstat.sources.text import read_delimited
+
+    rows = sorted(tuple(r) for r in read_delimited(spark, path, "counties").collect())
+    assert rows == [(1, 3, 100, "Ash County, North"), (2, 5, None, None), (3, None, 10, "Bad")]
+    with pytest.raises(Exception):
+        read_delimited(spark, path, "counties", strict=True).collect()
