@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import hashlib
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app: str = "shelfstat", **conf: str) -> SparkSession:
@@ -35,26 +34,25 @@ def build_session(master: str | None = None, app: str = "shelfstat", **conf: str
     return b.getOrCreate()
 
 
-_LOCAL_ROOTS: dict[int, str] = {}
-
-
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
+    """The shared work folder: ``spark.checkpoint.dir``, else a folder in the warehouse.
 
-    On a cluster it must be set to a folder every executor can reach. Only a
-    ``local[...]`` session without one gets a fresh folder of its own.
+    Both are places that every executor can reach.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        key = id(spark.sparkContext)
-        if key not in _LOCAL_ROOTS:
-            _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="shelfstat-work-")
-        return _LOCAL_ROOTS[key]
-    raise RuntimeError(
-        "no shared work folder: set spark.checkpoint.dir to a folder all executors can reach"
-    )
+    return (root or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work").rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared work folder, with its lineage cut.
+
+    Spark removes the files with the frame when
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint()
 
 
 def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
