@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstat.llm import exact_dedup, mixing, packing, sharding
+from shelfstat.llm import chat_format, exact_dedup, mixing, packing, quality_rules, sharding, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,3 +33,24 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with its group of equal texts and whether it stays."""
     return exact_dedup.mark_copies(table(spark, folder, "documents"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Conversations formatted for training and read back from the formatted text."""
+    return chat_format.read_back(chat_format.format_conversations(turns))
+
+
+def rule_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality measures and the verdict of the weighed rules."""
+    return quality_rules.judge_quality(table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "good_probability",
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, learned without the third of the labels that is held out for tests."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = table(spark, folder, "labels").where(~held_out)
+    scored = toxicity.score_toxicity(table(spark, folder, "documents"), labels)
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
