@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstat.llm import chat_format, exact_dedup, mixing, packing, quality_rules, sharding, toxicity
+from shelfstat.llm import (
+    chat_format,
+    exact_dedup,
+    mixing,
+    packing,
+    quality_model,
+    quality_rules,
+    sharding,
+    substring_dedup,
+    toxicity,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +64,16 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = table(spark, folder, "labels").where(~held_out)
     scored = toxicity.score_toxicity(table(spark, folder, "documents"), labels)
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def model_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's perplexity under a model of the texts labelled good, and whether it stays."""
+    good = table(spark, folder, "labels").where("quality = 1")
+    return quality_model.judge_perplexity(table(spark, folder, "documents"), good)
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats earlier ones, and a digest of what is left."""
+    return substring_dedup.remove_repeats(table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
