@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfstat.llm.selection import without
 from shelfstat.llm.words import one_spaced, text_of
 from shelfstat.session import checkpointed
 
@@ -81,5 +82,4 @@ def mark_copies(docs: DataFrame) -> DataFrame:
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of copies, all columns kept."""
-    dropped = mark_copies(docs).where("NOT kept").select(F.col("doc_id").alias("_id"))
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_id"]), "left_anti")
+    return without(docs, mark_copies(docs).where("NOT kept"))

@@ -13,6 +13,7 @@ from shelfstat.llm import (
     quality_model,
     quality_rules,
     sharding,
+    similarity_join,
     substring_dedup,
     toxicity,
 )
@@ -77,3 +78,8 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return substring_dedup.remove_repeats(table(spark, folder, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's component of texts that share three quarters of their five-word shingles."""
+    return similarity_join.near_duplicates(table(spark, folder, "documents"))
