@@ -75,9 +75,8 @@ def model_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats earlier ones, and a digest of what is left."""
-    return substring_dedup.remove_repeats(table(spark, folder, "documents")).select(
-        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
-    )
+    digests = substring_dedup.remove_repeats(table(spark, folder, "documents"), lambda text: F.sha2(text, 256))
+    return digests.withColumnRenamed("kept", "kept_sha256")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

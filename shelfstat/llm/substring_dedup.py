@@ -12,11 +12,11 @@ compared one by one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstat.llm.hashing import range_hashes, run_hashes, word_hashes
@@ -82,7 +82,7 @@ def remove_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             {
                 "row": batch["row"],
                 "n_kept": [len(words) for words in left],
-                "kept_text": [b" ".join(words).decode() for words in left],
+                "text": [b" ".join(words).decode() for words in left],
             }
         )
 
@@ -92,12 +92,14 @@ def with_first(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(rows.groupBy(*keys).agg(F.min("doc_id").alias("first_id")), keys)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, kept: Callable[[Column], Column] = lambda text: text) -> DataFrame:
     """Every row of ``docs`` (``doc_id``, ``text``) without its repeated passages.
 
     A word goes when a window of ``WINDOW`` words around it also occurs in a
-    document with a smaller id. Returns doc_id, n_words, n_removed, kept_text
-    (the words left, one space between them). A null text counts as empty.
+    document with a smaller id. Returns doc_id, n_words, n_removed, kept (the
+    words left, one space between them). Where only something made from that
+    text is needed, such as a digest, ``kept`` makes it before rows are moved.
+    A null text counts as empty.
     Rows with one id do not count as earlier than each other; a null id
     neither loses words nor makes others lose them. Other columns are ignored.
     """
@@ -105,14 +107,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     hashed = texts.where("doc_id IS NOT NULL").select("row", "doc_id", word_hashes(F.col("text")).alias("words"))
     blocks = checkpointed(hashed.mapInPandas(find_blocks, "row long, doc_id long, anchor long, block long, place long"))
     repeated = (
-        blocks.groupBy("anchor")
-        .agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z"), (F.min("block") != F.max("block")).alias("differ"))
-        .where("a < z").select("anchor", "differ")
+        blocks.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z")).where("a < z").select("anchor")
     )
     shared = checkpointed(blocks.join(repeated, "anchor"))
+    differing = shared.groupBy("anchor").agg((F.min("block") != F.max("block")).alias("differ"))
     whole = F.col("first_id") < F.col("doc_id")
     found = (
-        with_first(shared, ["anchor", "block"])
+        with_first(shared, ["anchor", "block"]).join(differing, "anchor")
         .groupBy("row")
         .agg(
             F.collect_list(F.when(whole, F.col("place"))).alias("factors"),
@@ -130,11 +131,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         candidates.join(inside, "row", "left")
         .select("row", "text", F.concat("factors", F.coalesce("more", F.array().cast("array<long>"))).alias("factors"))
         .where("size(factors) > 0")
-        .mapInPandas(remove_spans, "row long, n_kept long, kept_text string")
+        .mapInPandas(remove_spans, "row long, n_kept long, text string")
+        .select("row", "n_kept", kept(F.col("text")).alias("cut"))
     )
-    return texts.select("row", "doc_id", words_of(F.col("text")).alias("words")).join(cut, "row", "left").select(
-        "doc_id",
-        F.size("words").cast("long").alias("n_words"),
-        (F.size("words") - F.coalesce("n_kept", F.size("words"))).cast("long").alias("n_removed"),
-        F.coalesce("kept_text", F.array_join("words", " ")).alias("kept_text"),
+    words = words_of(F.col("text"))
+    return (
+        texts.select("row", "doc_id", F.size(words).cast("long").alias("n_words"), kept(F.array_join(words, " ")).alias("whole"))
+        .join(cut, "row", "left")
+        .select(
+            "doc_id", "n_words",
+            (F.col("n_words") - F.coalesce("n_kept", "n_words")).alias("n_removed"),
+            F.when(F.col("n_kept").isNull(), F.col("whole")).otherwise(F.col("cut")).alias("kept"),
+        )
     )

@@ -43,7 +43,7 @@ def test_same_words_as_a_search_of_every_window(spark):
         wanted = plainly_kept(texts)
         for r in rows:
             n_words, kept = wanted[r.doc_id]
-            assert (r.n_words, r.n_removed, r.kept_text) == (n_words, n_words - len(kept), " ".join(kept)), r.doc_id
+            assert (r.n_words, r.n_removed, r.kept) == (n_words, n_words - len(kept), " ".join(kept)), r.doc_id
 
 
 def test_repeated_and_null_ids_and_empty_table(spark):
