@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ CALIBRATION = 5
 QUANTILE, SLACK = 0.99, 1.25
 #: N-gram probabilities that may be sent to every task, at 16 bytes each; more are joined instead.
 MOST_SENT = 4_000_000
+#: Ids of trusted texts up to which they are sent to every task instead of moving all texts to meet them.
+MOST_IDS = 500_000
 #: Units handled at once, which bounds a task's memory.
 SLICE = 1 << 21
 
@@ -110,8 +113,11 @@ def probabilities(grams: DataFrame) -> DataFrame:
 
 def sum_by_lookup(docs: DataFrame, table: DataFrame) -> DataFrame:
     """(doc_id, units, total) of each text, with the probabilities at hand in every task."""
-    rows = table.toPandas()
-    known = {lang: (part["gram"].to_numpy(), part["log_p"].to_numpy()) for lang, part in rows.groupby("lang")}
+    rows = table.toArrow()
+    known = {}
+    for lang in rows["lang"].unique().to_pylist():
+        part = rows.filter(pc.equal(rows["lang"], lang))
+        known[lang] = part["gram"].to_numpy(), part["log_p"].to_numpy()
     sent = docs.sparkSession.sparkContext.broadcast(known)
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -159,7 +165,10 @@ def judge_perplexity(docs: DataFrame, trusted: DataFrame, most_sent: int = MOST_
     known = trusted.select(
         F.col("doc_id").alias("_id"), (F.pmod(F.xxhash64("doc_id"), F.lit(CALIBRATION)) == 0).alias("aside")
     ).where("_id IS NOT NULL").distinct()
+    known = checkpointed(known)
     trained = known.where("NOT aside").select(F.col("_id").alias("doc_id"), F.lit(True).alias("trained"))
+    if known.count() <= MOST_IDS:
+        trained = F.broadcast(trained)
     counted = (
         texts.join(trained, "doc_id", "left")
         .select("lang", "text", F.coalesce("trained", F.lit(False)).alias("trained"))
