@@ -122,7 +122,7 @@ def remove_repeats(docs: DataFrame, kept: Callable[[Column], Column] = lambda te
         .where("size(factors) + size(parts) > 0")
     )
     candidates = checkpointed(texts.join(found, "row").dropDuplicates(["row"]))
-    windows = checkpointed(
+    windows = (
         candidates.where("size(parts) > 0").select("row", "doc_id", "parts", word_hashes(F.col("text")).alias("words"))
         .mapInPandas(find_windows, "row long, doc_id long, window long, place long")
     )
