@@ -23,8 +23,8 @@ from shelfstat.sources.inputs import Inputs
 from shelfstat.streaming import loads as ST
 
 DEFAULT_N = 1_000_000.0
-DEFAULT_ID1 = "AK0001"
-DEFAULT_ID2 = "WY0023"
+DEFAULT_ID1 = "AG00000236"
+DEFAULT_ID2 = "ZO00000339"
 
 
 def closest_operating_revenue(spark: SparkSession, input_dir: str, n: float = DEFAULT_N) -> DataFrame:

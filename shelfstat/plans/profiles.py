@@ -24,7 +24,7 @@ from shelfstat.plans.reports import (
     total_cost_rows,
     total_of,
 )
-from shelfstat.plans.tables import Tables
+from shelfstat.plans.tables import Tables, measure_rows
 from shelfstat.schema import MEASURE_KEYS, MEASURES, TOTAL
 
 
@@ -47,7 +47,7 @@ def measure_sums(
     keys = [MEASURES[m][0] for m in measures]
     rows = t.libraries.select(*groups, *keys)
     for m in measures:
-        rows = rows.join(t.table(m), MEASURES[m][0])
+        rows = rows.join(measure_rows(t, m), MEASURES[m][0])
     return rows.groupBy(*groups).agg(
         F.count(F.lit(1)).cast("bigint").alias("libraries"),
         *[F.sum(expr.cast(TOTAL)).cast(TOTAL).alias(name) for name, expr in values.items()],
@@ -68,7 +68,7 @@ def _library_measures(t: Tables, groups: Sequence[str], totals: dict[str, str])
     rows = t.libraries.select(*groups, *[MEASURES[m][0] for m in totals])
     for m, name in totals.items():
         key = MEASURES[m][0]
-        rows = rows.join(t.table(m).select(key, _total(m).alias(name)), key, "left")
+        rows = rows.join(measure_rows(t, m).select(key, _total(m).alias(name)), key, "left")
     return rows.select(*groups, *totals.values())
 
 
@@ -325,7 +325,7 @@ def library_profile(t: Tables) -> DataFrame:
         t.counties, ["state_code", "county_code"], "left"
     )
     for m in MEASURES:
-        out = out.join(t.table(m), MEASURES[m][0], "left")
+        out = out.join(measure_rows(t, m), MEASURES[m][0], "left")
     op, cap, coll = _total("operating_revenues"), _total("capital_revenues"), _total("collection_expenditures")
     pay = total_of(["salaries", "benefits"])
     return out.select(
@@ -532,7 +532,7 @@ def county_measure_coverage(t: Tables) -> DataFrame:
     keys = ["state_code", "county_code"]
     rows = t.libraries.select(*keys, *MEASURE_KEYS)
     for name, (key, _) in MEASURES.items():
-        ids = t.table(name).select(key, F.lit(True).alias(f"_has_{key}"))
+        ids = measure_rows(t, name).select(key, F.lit(True).alias(f"_has_{key}"))
         rows = rows.join(ids, key, "left")
     per_county = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).cast("bigint").alias("libraries"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfstat.functions.expr import format_two_decimals, int_div
 from shelfstat.operators.relational import nearest_value, ordered, top_k
-from shelfstat.plans.tables import Tables
+from shelfstat.plans.tables import Tables, measure_rows
 from shelfstat.schema import MEASURES, TOTAL
 
 MAX_TARGET = 1e15
@@ -30,7 +30,7 @@ def total_of(cols: Sequence[str]) -> Column:
 def with_measure(libraries: DataFrame, t: Tables, measure: str) -> DataFrame:
     """Libraries joined (inner) with the measure row their key points at."""
     key, _ = MEASURES[measure]
-    return libraries.join(t.table(measure), key)
+    return libraries.join(measure_rows(t, measure), key)
 
 
 def geo_states(t: Tables) -> DataFrame:
@@ -369,6 +369,9 @@ def collection_expenditure_ranking(t: Tables) -> DataFrame:
     return measure_ranking(t, "collection_expenditures", "total_collection_expenditures")
 
 
+SHARE_PART = "decimal(17,0)"
+
+
 def low_librarian_share(t: Tables, threshold: float = 15.0) -> DataFrame:
     """Counties where librarians are on average under ``threshold`` % of library staff.
 
@@ -380,10 +383,11 @@ def low_librarian_share(t: Tables, threshold: float = 15.0) -> DataFrame:
     staffed = with_measure(libs, t, "staff_members_counts").where(
         (F.col("librarians") + F.col("employees")) > 0
     )
-    share = F.col("librarians").cast(TOTAL) * 100 / (F.col("librarians") + F.col("employees")).cast(TOTAL)
+    # operands this narrow leave the quotient 18 decimals; the mean is rounded so that exactly 15 is 15
+    share = (F.col("librarians") * 100).cast(SHARE_PART) / (F.col("librarians") + F.col("employees")).cast(SHARE_PART)
     means = (
         staffed.groupBy("state_code", "county_code")
-        .agg(F.avg(share).alias("_mean"))
+        .agg(F.round(F.avg(share), 12).alias("_mean"))
         .join(geo_states(t).select("state_code", "county_code"), ["state_code", "county_code"], "left_semi")
         .where(F.col("_mean") < F.lit(threshold))
     )

@@ -1,13 +1,16 @@
-SELECT oc.county_code, oc.state_code,
-       CAST(sum(d.state_licensed_databases) // count(l.library_id) AS BIGINT)
-           AS average_state_licensed_databases_per_library_for_county
-FROM l_counties oc
-JOIN l_states s ON oc.state_code = s.state_code
-JOIN l_libraries l ON s.state_code = l.state_code AND oc.county_code = l.county_code
-JOIN l_databases_counts d ON l.databases_count_id = d.databases_count_id
-WHERE oc.state_code IN (
-    SELECT s2.state_code FROM l_states s2 JOIN l_counties c2 ON s2.state_code = c2.state_code
-    WHERE s2.state_code = oc.state_code
-    GROUP BY s2.state_code HAVING count(c2.county_code) < 5)
-GROUP BY oc.county_code, oc.state_code
-ORDER BY 3, oc.state_code, oc.county_code
+WITH -- Databases per library of each county, for states with one to four counties.
+small_states AS (
+    SELECT state_code FROM l_counties GROUP BY state_code HAVING count(*) BETWEEN 1 AND 4
+),
+per_county AS (
+    SELECT state_code, county_code, count(*) AS libraries, sum(state_licensed_databases) AS databases
+    FROM l_libraries JOIN l_databases_counts USING (databases_count_id)
+    GROUP BY ALL
+)
+SELECT county_code, state_code,
+       CAST(databases // libraries AS BIGINT) AS average_state_licensed_databases_per_library_for_county
+FROM per_county
+SEMI JOIN l_counties USING (state_code, county_code)
+SEMI JOIN small_states USING (state_code)
+SEMI JOIN l_states USING (state_code)
+ORDER BY 3, 2, 1

@@ -1,13 +1,14 @@
-SELECT c.county_code, c.state_code,
-       format('{:,.2f}', round(avg(100.0 * CAST(st.librarians AS DOUBLE)
-                                   / CAST(st.librarians + st.employees AS DOUBLE)), 2))
-           AS average_percentage_of_librarians_in_library_staff_for_county
-FROM l_counties c
-JOIN l_states s ON c.state_code = s.state_code
-JOIN l_libraries l ON s.state_code = l.state_code AND c.county_code = l.county_code
-JOIN l_staff_members_counts st ON st.staff_members_count_id = l.staff_members_count_id
-WHERE (st.librarians + st.employees) > 0
-GROUP BY c.county_code, c.state_code
-HAVING avg(100.0 * CAST(st.librarians AS DOUBLE) / CAST(st.librarians + st.employees AS DOUBLE)) < 15
-ORDER BY avg(100.0 * CAST(st.librarians AS DOUBLE) / CAST(st.librarians + st.employees AS DOUBLE)),
-         c.state_code, c.county_code
+WITH -- Each library's share first, then the mean of a county, rounded so that exactly 15 counts as 15.
+shares AS (
+    SELECT state_code, county_code, 100.0::DOUBLE * librarians / (librarians + employees) AS share
+    FROM l_libraries JOIN l_staff_members_counts USING (staff_members_count_id)
+    WHERE librarians + employees > 0
+),
+means AS (SELECT state_code, county_code, round(avg(share), 10) AS mean FROM shares GROUP BY ALL)
+SELECT county_code, state_code,
+       format('{:,.2f}', round(mean, 2)) AS average_percentage_of_librarians_in_library_staff_for_county
+FROM means
+SEMI JOIN l_counties USING (state_code, county_code)
+SEMI JOIN l_states USING (state_code)
+WHERE mean < 15
+ORDER BY mean, state_code, county_code

@@ -1,10 +1,9 @@
-SELECT c.state_code, c.county_population,
-       CAST(count(DISTINCT l.library_id) AS BIGINT) AS library_count,
-       CAST(c.county_population // count(DISTINCT l.library_id) AS BIGINT)
-           AS county_population_over_library_count
-FROM l_counties c
-JOIN l_states s ON c.state_code = s.state_code
-JOIN l_libraries l ON s.state_code = l.state_code AND c.county_code = l.county_code
-JOIN l_schools sc ON s.state_code = sc.state_code
-GROUP BY c.county_code, c.state_code, c.county_population
-ORDER BY county_population_over_library_count DESC, c.state_code, c.county_code
+WITH -- Residents of each county with libraries, shared among them; the state must have a school.
+libraries AS (SELECT state_code, county_code, count(*) AS library_count FROM l_libraries GROUP BY ALL)
+SELECT state_code, county_population, library_count,
+       CAST(county_population // library_count AS BIGINT) AS county_population_over_library_count
+FROM l_counties
+JOIN libraries USING (state_code, county_code)
+SEMI JOIN l_states USING (state_code)
+SEMI JOIN l_schools USING (state_code)
+ORDER BY county_population_over_library_count DESC, state_code, county_code

@@ -1,10 +1,10 @@
-SELECT c.county_code, c.state_code,
-       CAST(count(DISTINCT sc.school_code) AS BIGINT) AS schools_count,
-       CAST(count(DISTINCT l.library_id) AS BIGINT) AS libraries_count
-FROM l_counties c
-JOIN l_states s ON c.state_code = s.state_code
-JOIN l_libraries l ON s.state_code = l.state_code AND c.county_code = l.county_code
-JOIN l_schools sc ON s.state_code = sc.state_code
-GROUP BY c.county_code, c.state_code
-ORDER BY libraries_count DESC, schools_count DESC, c.state_code, c.county_code
+WITH -- Libraries counted per county and schools per state, then put side by side.
+libraries AS (SELECT state_code, county_code, count(*) AS libraries_count FROM l_libraries GROUP BY ALL),
+schools AS (SELECT state_code, count(*) AS schools_count FROM l_schools GROUP BY ALL)
+SELECT county_code, state_code, schools_count, libraries_count
+FROM libraries
+JOIN schools USING (state_code)
+SEMI JOIN l_counties USING (state_code, county_code)
+SEMI JOIN l_states USING (state_code)
+ORDER BY libraries_count DESC, schools_count DESC, state_code, county_code
 LIMIT 10

@@ -9,10 +9,11 @@ plans the load and the report as one query and prunes unused columns);
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfstat.plans import loaders as L
 from shelfstat.plans.schools import load_schools, resolve_school_lines
-from shelfstat.schema import LOADED, TABLE_ORDER
+from shelfstat.schema import LOADED, MEASURES, TABLE_ORDER
 from shelfstat.sources.inputs import Inputs
 from shelfstat.sources.sections import DEFAULT_BUCKET_LINES
 
@@ -106,3 +107,15 @@ class LoadedTables(Tables):
 def loaded(spark: SparkSession, input_dir: str, **options) -> LoadedTables:
     """Typed tables loaded on the fly from the raw inputs in ``input_dir``."""
     return LoadedTables(Inputs(spark, input_dir), **options)
+
+
+def measure_rows(t: Tables, measure: str) -> DataFrame:
+    """A measure table to join libraries with.
+
+    Loading leaves the table partitioned by its key, and a join would reuse
+    that, which keeps Spark from splitting the task of a key that many
+    libraries share. A key computed anew (its bits inverted twice) puts a shuffle
+    right under the join.
+    """
+    key, _ = MEASURES[measure]
+    return t.table(measure).withColumn(key, F.bitwise_not(F.bitwise_not(key)))

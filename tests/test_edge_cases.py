@@ -201,3 +201,12 @@ def test_school_sections(spark):
     assert rej == [("s", 2, None, 1), ("s", 6, "", 3), ("s", 8, "GAMMA", None)]
     counts = {r.reason: r.row_count for r in t.load("schools").counts.collect() if r.row_count}
     assert counts == {"unresolved_section": 3}
+
+
+def test_low_librarian_share_of_exactly_fifteen(spark):
+    """1/3, 1/12 and 1/30 average exactly 15 per cent, which is not below 15."""
+    libs = [library(f"AA{i}", staff=i) for i in (1, 2, 3)] + [library(f"AA{i}", staff=i, county=2) for i in (4, 5, 6)]
+    staff = [(1, 1.0, 2.0), (2, 1.0, 11.0), (3, 1.0, 29.0), (4, 1.0, 2.0), (5, 1.0, 11.0), (6, 1.0, 30.0)]
+    t = make_tables(spark, states=STATES, counties=[(1, 1, 10, "A"), (1, 2, 10, "B")], libraries=libs,
+                    staff_members_counts=staff)
+    assert [r.county_code for r in R.low_librarian_share(t).collect()] == [2]

@@ -2,7 +2,10 @@
 
 import pytest
 
+from inputs import library, make_tables
+
 from shelfstat import jobs
+from shelfstat.plans.reports import with_measure
 
 
 def plan(df) -> str:
@@ -45,3 +48,28 @@ def test_scan_prunes_columns(spark, sf001):
     p = plan(jobs.approx_distinct_library_ids_per_state(spark, sf001))
     scan = [l for l in p.splitlines() if "FileScan parquet" in l][0]
     assert "ReadSchema: struct<library_id:string,state_code:int>" in scan
+
+
+def test_hot_measure_key_is_split(spark):
+    """Half of the libraries share one staff row; the join splits their task."""
+    libs = [library(f"AA{i:06}", staff=1 if i % 2 else i, county=1) for i in range(2, 40_000)]
+    staff = [(i, 1.0, 2.0) for i in range(1, 40_000)]
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        t = make_tables(spark, libraries=libs, staff_members_counts=staff)
+        joined = with_measure(t.libraries.select("library_id", "staff_members_count_id"), t, "staff_members_counts")
+        assert len(joined.collect()) == len(libs)
+        assert "skew=true" in plan(joined)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
