@@ -55,6 +55,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared work folder as Parquet and read from there.
+
+    For large frames: it takes less room than a checkpoint, and readers fetch
+    only the columns they need. The files stay until the work folder is cleared.
+    """
+    path = work_path(df.sparkSession, "frames", fresh=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     """A path under the shared work folder; ``fresh`` appends a unique run id."""
     tail = list(parts) + ([uuid.uuid4().hex] if fresh else [])
