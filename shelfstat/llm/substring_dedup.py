@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfstat.llm.hashing import range_hashes, run_hashes, word_hashes
 from shelfstat.llm.words import text_of, words_of
-from shelfstat.session import checkpointed
+from shelfstat.session import stored
 
 WINDOW = 50
 ANCHOR = 8
@@ -87,9 +87,19 @@ def remove_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
+def joined(rows: DataFrame, found: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """``rows`` with what an aggregate by ``keys`` (longs) found.
+
+    The keys are computed anew (their bits inverted twice), which puts a shuffle
+    right under the join, so that Spark can split the task of a hot key.
+    """
+    return rows.join(found.withColumns({k: F.bitwise_not(F.bitwise_not(k)) for k in keys}), keys, how)
+
+
 def with_first(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Adds the smallest doc_id of each key; counted inside tasks first, so a hot key stays small."""
-    return rows.join(rows.groupBy(*keys).agg(F.min("doc_id").alias("first_id")), keys)
+    """Adds the smallest doc_id of each key that several ids share; null for other keys."""
+    ids = rows.groupBy(*keys).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    return joined(rows, ids.where("first_id < last_id").drop("last_id"), keys, "left")
 
 
 def remove_repeats(docs: DataFrame, kept: Callable[[Column], Column] = lambda text: text) -> DataFrame:
@@ -105,15 +115,18 @@ def remove_repeats(docs: DataFrame, kept: Callable[[Column], Column] = lambda te
     """
     texts = docs.select("doc_id", text_of().alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
     hashed = texts.where("doc_id IS NOT NULL").select("row", "doc_id", word_hashes(F.col("text")).alias("words"))
-    blocks = checkpointed(hashed.mapInPandas(find_blocks, "row long, doc_id long, anchor long, block long, place long"))
+    blocks = stored(hashed.mapInPandas(find_blocks, "row long, doc_id long, anchor long, block long, place long"))
     repeated = (
-        blocks.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z")).where("a < z").select("anchor")
+        blocks.groupBy("anchor")
+        .agg(
+            F.min("doc_id").alias("a"), F.max("doc_id").alias("z"), (F.min("block") != F.max("block")).alias("differ")
+        )
+        .where("a < z").select("anchor", "differ")
     )
-    shared = checkpointed(blocks.join(repeated, "anchor"))
-    differing = shared.groupBy("anchor").agg((F.min("block") != F.max("block")).alias("differ"))
-    whole = F.col("first_id") < F.col("doc_id")
+    shared = stored(joined(blocks, repeated, ["anchor"]))
+    whole = F.coalesce(F.col("first_id") < F.col("doc_id"), F.lit(False))
     found = (
-        with_first(shared, ["anchor", "block"]).join(differing, "anchor")
+        with_first(shared, ["anchor", "block"])
         .groupBy("row")
         .agg(
             F.collect_list(F.when(whole, F.col("place"))).alias("factors"),
@@ -121,7 +134,7 @@ def remove_repeats(docs: DataFrame, kept: Callable[[Column], Column] = lambda te
         )
         .where("size(factors) + size(parts) > 0")
     )
-    candidates = checkpointed(texts.join(found, "row").dropDuplicates(["row"]))
+    candidates = stored(texts.join(found, "row").dropDuplicates(["row"]))
     windows = (
         candidates.where("size(parts) > 0").select("row", "doc_id", "parts", word_hashes(F.col("text")).alias("words"))
         .mapInPandas(find_windows, "row long, doc_id long, window long, place long")
