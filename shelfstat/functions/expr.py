@@ -61,8 +61,11 @@ def parse_decimal(c: Column | str) -> Column:
 
 
 def round_whole(c: Column | str) -> Column:
-    """Round to a whole ``decimal(18,0)``, halves away from zero (2.5 -> 3, -149.5 -> -150)."""
-    return _col(c).cast(WHOLE)
+    """Round to a whole ``decimal(18,0)``, halves away from zero (2.5 -> 3, -149.5 -> -150).
+
+    Null when the number has more than 18 digits.
+    """
+    return _col(c).try_cast(WHOLE)
 
 
 def int_div(a: str, b: str) -> Column:

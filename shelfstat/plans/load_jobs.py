@@ -9,8 +9,9 @@ quarantined rows, the school rejects and the findings of the three checks.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,10 @@ COUNTS_SCHEMA = T.StructType(
 )
 
 
+#: Stored next to the tables: what loading kept out, and what the checks found.
+SIDE_TABLES = ("quarantine", "school_rejects", "check_primary_keys", "check_foreign_keys", "check_columns")
+
+
 class StoredTables(Tables):
     """The typed tables as last stored under ``root``."""
 
@@ -71,11 +76,10 @@ class StagedTables(Tables):
         return self.spark.read.schema(LOADED[name]).parquet(self.staged[name])
 
 
-def _side_outputs(t: LoadedTables, written: Tables | None = None) -> dict[str, DataFrame]:
+def _side_outputs(t: LoadedTables, written: Tables) -> dict[str, DataFrame]:
     """Quarantined rows, school rejects and check findings stored next to the tables.
 
-    ``written`` gives the typed tables as already stored, so the reference
-    check reads them instead of loading them again.
+    The foreign key check describes ``written``, the typed tables as stored.
     """
     quarantine = None
     for load in t.all_loads():
@@ -85,7 +89,7 @@ def _side_outputs(t: LoadedTables, written: Tables | None = None) -> dict[str, D
         "quarantine": quarantine,
         "school_rejects": school_rejects(t.resolved_school_lines()),
         "check_primary_keys": C.check_primary_keys(t),
-        "check_foreign_keys": C.check_foreign_keys(written or t),
+        "check_foreign_keys": C.check_foreign_keys(written),
         "check_columns": C.check_columns(t),
     }
 
@@ -110,15 +114,22 @@ def _counts(spark: SparkSession, root: str, names) -> DataFrame:
     return spark.createDataFrame(rows, COUNTS_SCHEMA)
 
 
-def _aggregate_once(spark: SparkSession, t: LoadedTables, target: str, run_id: str) -> list[str]:
-    """Aggregate each input by its key once and write it to scratch folders of
+@contextmanager
+def _aggregated_once(spark: SparkSession, t: LoadedTables, target: str) -> Iterator[None]:
+    """Aggregate each input by its key once and write it to a scratch folder of
     this run; the tables, conflicting keys and quarantine counts are then all
-    read from there. Returns the scratch paths, for removal at the end."""
+    read from there. The folder is removed at the end, also after a failure."""
     loads = t.all_loads()
-    scratch = _stage_all({f"_keys_{load.name}": load.groups for load in loads}, target, run_id)
-    for load in loads:
-        load.use_groups(spark.read.parquet(scratch[f"_keys_{load.name}"]))
-    return list(scratch.values())
+    scratch = f"{target}/_keys-{store.new_run_id()}"
+    try:
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            for f in [pool.submit(load.groups.write.parquet, f"{scratch}/{load.name}") for load in loads]:
+                f.result()
+        for load in loads:
+            load.use_groups(spark.read.parquet(f"{scratch}/{load.name}"))
+        yield
+    finally:
+        store.remove_own(spark, scratch)
 
 
 def seed_all(spark: SparkSession, input_dir: str, target: str, **load_options) -> DataFrame:
@@ -130,39 +141,45 @@ def seed_all(spark: SparkSession, input_dir: str, target: str, **load_options) -
     """
     t = loaded(spark, input_dir, **load_options)
     run_id = store.new_run_id()
-    scratch = _aggregate_once(spark, t, target, run_id)
-    staged = _stage_all({name: t.table(name) for name in TABLE_ORDER}, target, run_id)
-    _validate(spark, staged)
-    staged.update(_stage_all(_side_outputs(t, StagedTables(spark, staged)), target, run_id))
+    with _aggregated_once(spark, t, target):
+        staged = _stage_all({name: t.table(name) for name in TABLE_ORDER}, target, run_id)
+        _validate(spark, staged)
+        staged.update(_stage_all(_side_outputs(t, StagedTables(spark, staged)), target, run_id))
     for name, path in staged.items():
         store.publish(spark, path, target, name, run_id)
-    for path in scratch:
-        store.remove_own(spark, path)
     return _counts(spark, target, TABLE_ORDER)
 
 
+def _side_tables_current(spark: SparkSession, target: str) -> bool:
+    """Whether all side tables are stored and none is older than a typed table."""
+
+    def version(name: str) -> str:
+        return (store.current_version(spark, target, name) or "").rpartition("/")[2]
+
+    return min(map(version, SIDE_TABLES)) >= max(map(version, TABLE_ORDER))
+
+
 def seed_if_empty(spark: SparkSession, input_dir: str, target: str, **load_options) -> DataFrame:
     """Load only the tables under ``target`` that are absent or empty.
 
     Filled tables are left as they are, even when they differ from the input.
     Each table is published all or nothing, so rerunning after a stop resumes
-    where it left off without duplicates. Returns ``table_name, row_count``.
+    where it left off without duplicates. The side tables are stored again
+    whenever a typed table is newer; their foreign key findings describe the
+    stored tables. Returns ``table_name, row_count``.
     """
     t = loaded(spark, input_dir, **load_options)
     todo = [name for name in TABLE_ORDER if not store.is_filled(spark, target, name)]
-    if todo:
-        scratch = _aggregate_once(spark, t, target, store.new_run_id())
-        for name in todo:
-            run_id = store.new_run_id()
-            path = store.stage(t.table(name), target, name, run_id)
-            _validate(spark, {name: path})
-            store.publish(spark, path, target, name, run_id)
-        side_run = store.new_run_id()
-        staged = _stage_all(_side_outputs(t), target, side_run)
-        for name, path in staged.items():
-            store.publish(spark, path, target, name, side_run)
-        for path in scratch:
-            store.remove_own(spark, path)
+    if todo or not _side_tables_current(spark, target):
+        with _aggregated_once(spark, t, target):
+            for name in todo:
+                run_id = store.new_run_id()
+                path = store.stage(t.table(name), target, name, run_id)
+                _validate(spark, {name: path})
+                store.publish(spark, path, target, name, run_id)
+            side_run = store.new_run_id()
+            for name, path in _stage_all(_side_outputs(t, StoredTables(spark, target)), target, side_run).items():
+                store.publish(spark, path, target, name, side_run)
     return _counts(spark, target, TABLE_ORDER)
 
 

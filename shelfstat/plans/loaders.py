@@ -6,12 +6,14 @@ repeats collapse to one row, and a key whose rows disagree is quarantined
 entirely (there is no way to tell which of its rows is right).
 
 Reasons, in order of precedence: ``unresolved_section``, ``bad_line``,
-``null_cell``, ``too_long``, ``not_integer``, ``conflicting_key``.
+``null_cell``, ``too_long``, ``out_of_range``, ``not_integer``, ``conflicting_key``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +26,14 @@ from shelfstat.functions.expr import (
     trim_control,
 )
 from shelfstat.operators.relational import CONSISTENT, ROWS, collapse_repeats, evaluate_once
-from shelfstat.schema import MAX_LENGTH, MEASURES
+from shelfstat.schema import MAX_LENGTH, MEASURE_KEYS, MEASURES
 
 REASONS = (
     "unresolved_section",
     "bad_line",
     "null_cell",
     "too_long",
+    "out_of_range",
     "not_integer",
     "conflicting_key",
 )
@@ -98,6 +101,11 @@ def _any_null(cols: list[str]) -> Column:
     return F.expr(" OR ".join(f"`{c}` IS NULL" for c in cols))
 
 
+def any_out_of_range(cols: list[str]) -> Column:
+    """True when a number is too large to be stored as a whole number."""
+    return reduce(or_, [F.col(c).isNotNull() & round_whole(c).isNull() for c in cols])
+
+
 def _as_quarantine(df: DataFrame, reason: str) -> DataFrame:
     return df.select(
         F.lit(reason).alias("reason"), F.to_json(F.struct(*df.columns)).alias("row")
@@ -116,12 +124,13 @@ def dedupe_or_quarantine(
     rows: DataFrame,
     keys: list[str],
     rules: list[tuple[str, Column]],
-    finish: list[Column] | None = None,
+    convert: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Load:
     """Apply row rules in order, then collapse repeats and quarantine conflicting keys.
 
     ``rules`` are ``(reason, predicate)`` pairs; a row failing several counts
-    under the first. ``finish`` maps the kept row to the stored columns.
+    under the first. ``convert`` gives the rows that pass their stored types,
+    column names kept, before they are compared.
     """
     reason_col: Column = F.lit(None).cast("string")
     for reason, bad in reversed(rules):
@@ -135,7 +144,8 @@ def dedupe_or_quarantine(
 
     def clean() -> DataFrame:
         if "clean" not in cache:
-            cache["clean"] = flagged().where(F.col("_reason").isNull()).drop("_reason") if rules else rows
+            passed = flagged().where(F.col("_reason").isNull()).drop("_reason") if rules else rows
+            cache["clean"] = convert(passed) if convert else passed
         return cache["clean"]
 
     def groups() -> DataFrame:
@@ -144,8 +154,7 @@ def dedupe_or_quarantine(
         return cache["groups"]
 
     def table() -> DataFrame:
-        good = groups().where(F.col(CONSISTENT)).select(*rows.columns)
-        return good.select(*finish) if finish else good
+        return groups().where(F.col(CONSISTENT)).select(*rows.columns)
 
     def quarantine() -> DataFrame:
         conflicting = clean().join(groups().where(~F.col(CONSISTENT)).select(*keys), keys, "left_semi")
@@ -201,9 +210,17 @@ def load_measure(raw: DataFrame, name: str, rounded: bool = True) -> Load:
     """One of the measure tables: values rounded to whole numbers (halves away
     from zero) before rows are compared, so rows equal after rounding collapse."""
     key, values = MEASURES[name]
-    conv = (lambda c: f"CAST(`{c}` AS DECIMAL(18,0)) AS `{c}`") if rounded else (lambda c: f"`{c}`")
-    rows = raw.selectExpr(f"CAST(`{key}` AS BIGINT) AS `{key}`", *[conv(v) for v in values])
-    return dedupe_or_quarantine(name, rows, [key], [("null_cell", _any_null(rows.columns))])
+    rows = raw.select(F.col(key).cast("bigint").alias(key), *values)
+    rules = [("null_cell", _any_null(rows.columns))]
+    if not rounded:
+        return dedupe_or_quarantine(name, rows, [key], rules)
+    return dedupe_or_quarantine(
+        name,
+        rows,
+        [key],
+        [*rules, ("out_of_range", any_out_of_range(values))],
+        lambda passed: passed.select(key, *[round_whole(v).alias(v) for v in values]),
+    )
 
 
 def load_staff_members_counts(raw: DataFrame) -> Load:
@@ -248,22 +265,21 @@ def load_libraries(raw: DataFrame) -> Load:
     """Libraries: state and county move ahead of the six measure keys and
     coordinates round to whole degrees; rows are then compared (ids exactly,
     case and spaces counting), so exact repeats load once."""
-    rows = library_rows(raw)
     return dedupe_or_quarantine(
         "libraries",
-        rows,
+        raw.select(*LIBRARY_REQUIRED, *MEASURE_KEYS),
         ["library_id"],
         [
             ("null_cell", _any_null(LIBRARY_REQUIRED)),
             ("too_long", F.length("library_id") > MAX_LENGTH),
+            ("out_of_range", any_out_of_range(["longitude", "latitude"])),
         ],
+        library_rows,
     )
 
 
 def library_rows(raw: DataFrame) -> DataFrame:
     """Raw library records in stored column order, coordinates rounded to whole degrees."""
-    from shelfstat.schema import MEASURE_KEYS
-
     return raw.select(
         *LIBRARY_REQUIRED[:5],
         round_whole("longitude").alias("longitude"),

@@ -42,6 +42,19 @@ def test_repeats_collapse_and_conflicts_are_quarantined(spark):
     assert counts == {"conflicting_key": 2, "null_cell": 1}
 
 
+def test_numbers_too_large_to_store_are_quarantined(spark):
+    t = make_tables(
+        spark,
+        staff_members_counts=[(1, 1e19, 2.0), (2, 1.0, 2.0), (3, 1.0, float("nan"))],
+        libraries=[library("A", lon=-1e19), library("B")],
+    )
+    assert [r[0] for r in rows(t.staff_members_counts)] == [2]
+    assert [r.library_id for r in t.libraries.collect()] == ["B"]
+    kept_out = t.load("staff_members_counts").quarantine.collect() + t.load("libraries").quarantine.collect()
+    assert [r.reason for r in kept_out] == ["out_of_range"] * 3
+    assert "1.0E19" in kept_out[0].row
+
+
 def test_expenditure_lines(spark):
     from shelfstat.schema import RAW
 

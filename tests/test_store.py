@@ -1,5 +1,6 @@
 """Load jobs: replace, fill-if-empty, resume and report runs on stored tables."""
 
+import os
 import tempfile
 
 import pytest
@@ -48,6 +49,34 @@ def test_seed_if_empty_fills_only_missing_tables(spark, odd_dir):
     assert again == got
 
 
+def test_a_stopped_fill_is_completed_by_the_next(spark, odd_dir, monkeypatch):
+    target = tempfile.mkdtemp(prefix="store-test-")
+    publish = store.publish
+
+    def stop_at(stopped):
+        def publish_or_stop(spark, staged, root, table, run_id):
+            if table == stopped:
+                raise RuntimeError("made-up stop for the test")
+            return publish(spark, staged, root, table, run_id)
+
+        return publish_or_stop
+
+    for stopped in ("counties", "quarantine", "check_columns"):
+        monkeypatch.setattr(store, "publish", stop_at(stopped))
+        with pytest.raises(RuntimeError):
+            J.seed_if_empty(spark, odd_dir, target)
+        assert not [name for name in os.listdir(target) if name.startswith("_keys")]
+        assert store.current_version(spark, target, stopped) is None
+    monkeypatch.setattr(store, "publish", publish)
+    got = counts(J.seed_if_empty(spark, odd_dir, target))
+    t = loaded(spark, odd_dir)
+    assert got == {name: t.table(name).count() for name in TABLE_ORDER}
+    side = {name: store.current_version(spark, target, name) for name in J.SIDE_TABLES}
+    assert None not in side.values()
+    J.seed_if_empty(spark, odd_dir, target)
+    assert side == {name: store.current_version(spark, target, name) for name in J.SIDE_TABLES}
+
+
 def test_failed_validation_replaces_nothing(spark, odd_dir, monkeypatch):
     target = tempfile.mkdtemp(prefix="store-test-")
     J.seed_all(spark, odd_dir, target)
