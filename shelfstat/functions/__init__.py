@@ -3,13 +3,9 @@
 from shelfstat.functions.expr import (
     format_two_decimals,
     int_div,
-    is_decimal_text,
-    is_integer_text,
     normalize_name,
-    parse_decimal,
     parse_integer,
     round_whole,
-    safe_div,
     split_cells,
     trim_control,
 )

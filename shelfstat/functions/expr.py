@@ -36,30 +36,12 @@ def split_cells(c: Column | str, separator: str = WHITESPACE_RUN) -> Column:
     return F.split(_col(c), separator)
 
 
-def is_integer_text(c: Column | str) -> Column:
-    """True when the text is an optionally signed integer that fits a bigint."""
-    c = _col(c)
-    return F.coalesce(c.rlike(INTEGER_TEXT) & c.try_cast("bigint").isNotNull(), F.lit(False))
-
-
 def parse_integer(c: Column | str) -> Column:
     """Optionally signed integer text to bigint; null when it is not one."""
     c = _col(c)
     return F.when(c.rlike(INTEGER_TEXT), c.try_cast("bigint"))
 
 
-def is_decimal_text(c: Column | str) -> Column:
-    """True when the text is a signed decimal number, exponent allowed."""
-    c = _col(c)
-    return F.coalesce(c.rlike(DECIMAL_TEXT) & c.try_cast(WHOLE).isNotNull(), F.lit(False))
-
-
-def parse_decimal(c: Column | str) -> Column:
-    """Decimal text rounded to a whole number, halves away from zero."""
-    c = _col(c)
-    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast(WHOLE))
-
-
 def round_whole(c: Column | str) -> Column:
     """Round to a whole ``decimal(18,0)``, halves away from zero (2.5 -> 3, -149.5 -> -150).
 
@@ -77,11 +59,6 @@ def int_div(a: str, b: str) -> Column:
     return F.when(F.col(b) != 0, F.expr(f"`{a}` div `{b}`"))
 
 
-def safe_div(a: Column | str, b: Column | str) -> Column:
-    """``a / b`` as a decimal or double, null when ``b`` is 0 or null."""
-    return F.try_divide(_col(a), _col(b))
-
-
 def format_two_decimals(c: Column | str) -> Column:
     """Two decimals, halves rounded up, with comma thousands separators ('1,234.50')."""
     return F.format_number(F.round(_col(c), 2), 2)

@@ -307,8 +307,7 @@ def parse_expenditure_lines(lines: DataFrame) -> DataFrame:
     body = lines.where("line_no != 1").select(
         "source_file", "line_no", "line", split_cells(trim_control("line")).alias("_cells")
     )
-    # The same tests as functions.expr.is_integer_text / is_decimal_text, written
-    # as SQL text so the whole parse is a handful of expression parses.
+    # Written as SQL text, so the whole parse is a handful of expression parses.
     integer = "coalesce(({c} RLIKE '{re}') AND try_cast({c} AS BIGINT) IS NOT NULL, false)"
     decimal = "coalesce(({c} RLIKE '{re}') AND try_cast({c} AS DECIMAL(18,0)) IS NOT NULL, false)"
     first, second, third = "get(_cells, 0)", "get(_cells, 1)", "get(_cells, 2)"

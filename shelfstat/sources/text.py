@@ -52,7 +52,7 @@ LAYOUTS: dict[str, Layout] = {
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``source_file, line_no, line`` for every line of the text files at ``path``.
+    """``source_file`` (its full path), ``line_no``, ``line`` of every line of the text files at ``path``.
 
     Line numbers start at 1 in each file and follow file order. Lines are
     numbered within each input split from the scan's own row order, then
@@ -71,7 +71,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     before = Window.partitionBy("source_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     return raw.join(splits, ["source_file", "_start"]).select(
-        F.regexp_extract("source_file", r"([^/]*)$", 1).alias("source_file"),
+        "source_file",
         (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint").alias("line_no"),
         "line",
     )

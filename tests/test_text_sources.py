@@ -43,10 +43,20 @@ def test_numbered_lines_across_many_splits(spark):
         got = read_numbered_lines(spark, folder).collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    a = sorted((r.line_no, r.line) for r in got if r.source_file == "a.txt")
+    a = sorted((r.line_no, r.line) for r in got if r.source_file.endswith("/a.txt"))
     assert [n for n, _ in a] == list(range(1, 5001))
     assert all(line.startswith(f"line {n} ") for n, line in a)
-    assert [(r.line_no, r.line) for r in got if r.source_file == "b.txt"] == [(1, "only")]
+    assert [(r.line_no, r.line) for r in got if r.source_file.endswith("/b.txt")] == [(1, "only")]
+
+
+def test_files_of_one_name_in_two_folders_stay_apart(spark):
+    folder = tempfile.mkdtemp(prefix="text-test-")
+    for part, lines in (("one", "a\nb\n"), ("two", "c\n")):
+        os.mkdir(os.path.join(folder, part))
+        with open(os.path.join(folder, part, "schools.txt"), "w") as fh:
+            fh.write(lines)
+    got = read_numbered_lines(spark, f"{folder}/*/schools.txt").select("line_no", "line").collect()
+    assert sorted(map(tuple, got)) == [(1, "a"), (1, "c"), (2, "b")]
 
 
 def test_round_trip_of_clean_inputs(spark, odd_dir):
@@ -73,7 +83,7 @@ def test_round_trip_of_clean_inputs(spark, odd_dir):
         if LAYOUTS[name].separator is None:
             # one source file per listing here, rendered under the layout's file name
             # and a carriage return before the line feed is part of the line end
-            want = sorted((LAYOUTS[name].file, r[1], r[2].rstrip("\r")) for r in want)
+            want = sorted((f"file:{folder}/{LAYOUTS[name].file}", r[1], r[2].rstrip("\r")) for r in want)
         assert sorted(got) == want, name
 
 
