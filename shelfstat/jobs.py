@@ -19,6 +19,7 @@ from shelfstat.plans import reports as R
 from shelfstat.plans import schools as S
 from shelfstat.plans.tables import loaded
 from shelfstat.session import folder_key, work_path
+from shelfstat.sources import store
 from shelfstat.sources.inputs import Inputs
 from shelfstat.streaming import loads as ST
 
@@ -152,25 +153,43 @@ def load_databases_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     return _table(spark, input_dir, "databases_counts")
 
 
-def load_employee_expenditures(spark: SparkSession, input_dir: str, strict: bool = False) -> DataFrame:
-    lines = Inputs(spark, input_dir)["employee_expenditure_lines"]
-    return L.load_employee_expenditures(lines, strict=strict).table
+def _keep_rejects(spark: SparkSession, input_dir: str, job: str, load: L.Load, rejects: str | None) -> DataFrame:
+    """The loaded table, after storing the rows kept out of it, with their reasons, as table ``job``.
+
+    ``rejects`` defaults to a folder under the shared work folder.
+    """
+    folder = rejects or work_path(spark, "rejects", __version__, folder_key(input_dir))
+    store.write_table(spark, load.quarantine, folder, job)
+    return load.table
+
+
+def load_employee_expenditures(
+    spark: SparkSession, input_dir: str, strict: bool = False, rejects: str | None = None
+) -> DataFrame:
+    """Pay per reporting unit; bad lines are stored apart, or with ``strict`` fail the load."""
+    load = L.load_employee_expenditures(Inputs(spark, input_dir)["employee_expenditure_lines"], strict=strict)
+    return load.table if strict else _keep_rejects(spark, input_dir, "employee_expenditures", load, rejects)
 
 
 def employee_expenditure_bad_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return L.employee_expenditure_bad_lines(Inputs(spark, input_dir)["employee_expenditure_lines"])
 
 
-def load_schools(spark: SparkSession, input_dir: str) -> DataFrame:
-    return _table(spark, input_dir, "schools")
+def load_schools(spark: SparkSession, input_dir: str, rejects: str | None = None) -> DataFrame:
+    """Schools under headings that name a state exactly; rejected lines are stored apart."""
+    return _keep_rejects(spark, input_dir, "schools", loaded(spark, input_dir).load("schools"), rejects)
 
 
-def load_schools_all_sections(spark: SparkSession, input_dir: str) -> DataFrame:
-    return _table(spark, input_dir, "schools", skip_first_line=False)
+def load_schools_all_sections(spark: SparkSession, input_dir: str, rejects: str | None = None) -> DataFrame:
+    """As ``load_schools``, with the first section of each file."""
+    load = loaded(spark, input_dir, skip_first_line=False).load("schools")
+    return _keep_rejects(spark, input_dir, "schools_all_sections", load, rejects)
 
 
-def load_schools_normalized(spark: SparkSession, input_dir: str) -> DataFrame:
-    return _table(spark, input_dir, "schools", school_matching="normalized")
+def load_schools_normalized(spark: SparkSession, input_dir: str, rejects: str | None = None) -> DataFrame:
+    """As ``load_schools``, with headings compared by letters and digits only."""
+    load = loaded(spark, input_dir, school_matching="normalized").load("schools")
+    return _keep_rejects(spark, input_dir, "schools_normalized", load, rejects)
 
 
 def section_of_each_line(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -349,8 +368,6 @@ def report_batch(
 def write_library_profile(spark: SparkSession, input_dir: str, output: str | None = None) -> DataFrame:
     """Store the library profile as a table and return the stored rows."""
     out = output or work_path(spark, "profiles", __version__, folder_key(input_dir))
-    from shelfstat.sources import store
-
     path = store.write_table(spark, P.library_profile(loaded(spark, input_dir)), out, "library_profile")
     return spark.read.parquet(path)
 

@@ -5,6 +5,7 @@ import tempfile
 
 import pytest
 
+from shelfstat import jobs
 from shelfstat.plans import load_jobs as J
 from shelfstat.plans.tables import loaded
 from shelfstat.schema import TABLE_ORDER
@@ -113,10 +114,25 @@ def test_reset_empties_every_table_and_fill_refills(spark, odd_dir):
 
 
 def test_library_profile_is_stored(spark, odd_dir):
-    from shelfstat import jobs
     from shelfstat.plans.profiles import library_profile
 
     out = tempfile.mkdtemp(prefix="profile-test-")
     stored = jobs.write_library_profile(spark, odd_dir, out)
     assert store.current_version(spark, out, "library_profile") is not None
     assert sorted(stored.collect()) == sorted(library_profile(loaded(spark, odd_dir)).collect())
+
+
+@pytest.mark.parametrize(
+    "job, table, reason",
+    [
+        (jobs.load_schools, "schools", "unresolved_section"),
+        (jobs.load_schools_all_sections, "schools_all_sections", "unresolved_section"),
+        (jobs.load_schools_normalized, "schools_normalized", "unresolved_section"),
+        (jobs.load_employee_expenditures, "employee_expenditures", "bad_line"),
+    ],
+)
+def test_loaders_store_what_they_reject(spark, odd_dir, tmp_path, job, table, reason):
+    want = job(spark, odd_dir, rejects=str(tmp_path)).count()
+    kept_out = store.read_stored(spark, str(tmp_path), table)
+    assert kept_out.columns == ["reason", "row"]
+    assert want > 0 and kept_out.where(kept_out.reason == reason).count() > 0
