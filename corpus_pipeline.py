@@ -13,14 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfstat.llm import exact_dedup, mixing, packing, quality_model, similarity_join
 from shelfstat.llm.queries import table
-from shelfstat.llm.selection import without
 from shelfstat.session import work_path
 
 
 def good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Rejects texts that a language model of the texts labelled good finds unlikely."""
     good = table(spark, sf_dir, "labels").where("quality = 1")
-    return without(docs, quality_model.judge_perplexity(docs, good).where("NOT kept"))
+    return quality_model.without_unlikely(docs, good)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,7 +28,7 @@ def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates."""
-    return without(docs, similarity_join.near_duplicates(docs).where("doc_id != component_id"))
+    return similarity_join.without_near_duplicates(docs)
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstat.llm.selection import without
+from shelfstat.llm.selection import one_of_each, row_key
 from shelfstat.llm.words import one_spaced, text_of
 from shelfstat.session import checkpointed
 
@@ -60,6 +60,19 @@ def build_index(rows: DataFrame, capacity: int = BUCKET_LINKS) -> DataFrame:
     )
 
 
+def find_copies(docs: DataFrame) -> DataFrame:
+    """``mark_copies`` with each row's key in ``row``."""
+    normal = one_spaced(text_of())
+    rows = docs.select("doc_id", row_key().alias("row"), F.xxhash64(normal).alias("address"), normal.alias("normal"))
+    index = build_index(rows).drop("bucket")
+    found = rows.select("doc_id", "row", "address", F.sha2("normal", 256).alias("text_sha256")).join(
+        index, ["address", "text_sha256"]
+    )
+    return found.select(
+        "row", "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
+    )
+
+
 def mark_copies(docs: DataFrame) -> DataFrame:
     """The duplicate group of every row of ``docs`` (``doc_id``, ``text``).
 
@@ -69,17 +82,9 @@ def mark_copies(docs: DataFrame) -> DataFrame:
     the smallest id are all kept; a null id is kept only in a group without
     ids. Other columns are ignored.
     """
-    normal = one_spaced(text_of())
-    rows = docs.select("doc_id", F.xxhash64(normal).alias("address"), normal.alias("normal"))
-    index = build_index(rows).drop("bucket")
-    found = rows.select("doc_id", "address", F.sha2("normal", 256).alias("text_sha256")).join(
-        index, ["address", "text_sha256"]
-    )
-    return found.select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
-    )
+    return find_copies(docs).drop("row")
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of copies, all columns kept."""
-    return without(docs, mark_copies(docs).where("NOT kept"))
+    """``docs`` with one row of each group of copies, all columns kept."""
+    return one_of_each(docs, find_copies(docs).where("group_size > 1").withColumnRenamed("text_sha256", "group"))

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfstat.llm.selection import row_key, without
 from shelfstat.llm.words import text_of
 from shelfstat.session import checkpointed
 
@@ -112,7 +113,7 @@ def probabilities(grams: DataFrame) -> DataFrame:
 
 
 def sum_by_lookup(docs: DataFrame, table: DataFrame) -> DataFrame:
-    """(doc_id, units, total) of each text, with the probabilities at hand in every task."""
+    """(row, doc_id, lang, units, total) of each text, with the probabilities at hand in every task."""
     rows = table.toArrow()
     known = {}
     for lang in rows["lang"].unique().to_pylist():
@@ -129,9 +130,11 @@ def sum_by_lookup(docs: DataFrame, table: DataFrame) -> DataFrame:
                 units.append(len(grams))
                 index, log_p = tables.get(lang, (None, None))
                 totals.append(float(log_p[index.get_indexer(grams)].sum()) if len(grams) else 0.0)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang": batch["lang"], "units": units, "total": totals})
+            yield pd.DataFrame(
+                {"row": batch["row"], "doc_id": batch["doc_id"], "lang": batch["lang"], "units": units, "total": totals}
+            )
 
-    return docs.mapInPandas(add, "doc_id long, lang string, units long, total double")
+    return docs.mapInPandas(add, "row long, doc_id long, lang string, units long, total double")
 
 
 def sum_by_join(docs: DataFrame, table: DataFrame) -> DataFrame:
@@ -141,27 +144,23 @@ def sum_by_join(docs: DataFrame, table: DataFrame) -> DataFrame:
         for batch in batches:
             for row in batch.itertuples():
                 grams, n = np.unique(ngrams(row.text), return_counts=True)
-                yield pd.DataFrame({"row": row.row, "doc_id": row.doc_id, "lang": row.lang, "gram": grams, "n": n})
-
-    # a row's own number keeps documents apart that share an id
-    numbered = docs.withColumn("row", F.monotonically_increasing_id())
-    counted = numbered.mapInPandas(count, "row long, doc_id long, lang string, gram long, n long").join(table, ["lang", "gram"])
-    sums = counted.groupBy("row", "doc_id", "lang").agg(F.sum("n").alias("units"), F.sum(F.col("n") * F.col("log_p")).alias("total"))
-    empty = docs.where("text = ''").select("doc_id", "lang", F.lit(0).cast("long").alias("units"), F.lit(0.0).alias("total"))
-    return sums.drop("row").unionByName(empty)
-
-
-def judge_perplexity(docs: DataFrame, trusted: DataFrame, most_sent: int = MOST_SENT) -> DataFrame:
-    """Perplexity and verdict of every row of ``docs`` (``doc_id``, ``text``, ``lang``).
-
-    ``trusted`` has the doc_id of texts known to be good. Returns doc_id,
-    lang, perplexity (per character), threshold, kept. A null language is one
-    of its own. A language without trusted text to set its threshold keeps
-    everything; texts without a character, null ones included, have no
-    perplexity and are not kept. Rows that repeat an id are judged each.
-    Other columns are ignored.
-    """
-    texts = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), text_of().alias("text"))
+                yield pd.DataFrame(
+                    {"number": row.number, "row": row.row, "doc_id": row.doc_id, "lang": row.lang, "gram": grams, "n": n}
+                )
+
+    # a row's own number keeps rows apart that are repeated whole
+    numbered = docs.withColumn("number", F.monotonically_increasing_id())
+    counted = numbered.mapInPandas(count, "number long, row long, doc_id long, lang string, gram long, n long").join(table, ["lang", "gram"])
+    sums = counted.groupBy("number", "row", "doc_id", "lang").agg(F.sum("n").alias("units"), F.sum(F.col("n") * F.col("log_p")).alias("total"))
+    empty = docs.where("text = ''").select("row", "doc_id", "lang", F.lit(0).cast("long").alias("units"), F.lit(0.0).alias("total"))
+    return sums.drop("number").unionByName(empty)
+
+
+def find_perplexity(docs: DataFrame, trusted: DataFrame, most_sent: int = MOST_SENT) -> DataFrame:
+    """``judge_perplexity`` with each row's key, its language included, in ``row``."""
+    texts = docs.select(
+        row_key("lang").alias("row"), "doc_id", F.coalesce("lang", F.lit("")).alias("lang"), text_of().alias("text")
+    )
     known = trusted.select(
         F.col("doc_id").alias("_id"), (F.pmod(F.xxhash64("doc_id"), F.lit(CALIBRATION)) == 0).alias("aside")
     ).where("_id IS NOT NULL").distinct()
@@ -179,7 +178,7 @@ def judge_perplexity(docs: DataFrame, trusted: DataFrame, most_sent: int = MOST_
     add = sum_by_lookup if table.count() <= most_sent else sum_by_join
     scored = checkpointed(
         add(texts, table).select(
-            "doc_id", "lang", F.when(F.col("units") > 0, F.exp(-F.col("total") / F.col("units"))).alias("perplexity")
+            "row", "doc_id", "lang", F.when(F.col("units") > 0, F.exp(-F.col("total") / F.col("units"))).alias("perplexity")
         )
     )
     thresholds = (
@@ -188,6 +187,24 @@ def judge_perplexity(docs: DataFrame, trusted: DataFrame, most_sent: int = MOST_
         .agg((F.percentile_approx("perplexity", QUANTILE, 10_000) * SLACK).alias("threshold"))
     )
     return scored.join(thresholds, "lang", "left").select(
-        "doc_id", "lang", "perplexity", "threshold",
+        "row", "doc_id", "lang", "perplexity", "threshold",
         (F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))).alias("kept"),
     )
+
+
+def judge_perplexity(docs: DataFrame, trusted: DataFrame, most_sent: int = MOST_SENT) -> DataFrame:
+    """Perplexity and verdict of every row of ``docs`` (``doc_id``, ``text``, ``lang``).
+
+    ``trusted`` has the doc_id of texts known to be good. Returns doc_id,
+    lang, perplexity (per character), threshold, kept. A null language is one
+    of its own. A language without trusted text to set its threshold keeps
+    everything; texts without a character, null ones included, have no
+    perplexity and are not kept. Rows that repeat an id are judged each.
+    Other columns are ignored.
+    """
+    return find_perplexity(docs, trusted, most_sent).drop("row")
+
+
+def without_unlikely(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``docs``, all columns kept, without the texts that the model of ``trusted`` ones rejects."""
+    return without(docs, find_perplexity(docs, trusted).where("NOT kept"), "lang")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfstat.llm.components import components
 from shelfstat.llm.hashing import range_hashes, run_hashes, word_hashes
+from shelfstat.llm.selection import one_of_each, row_key
 from shelfstat.llm.words import text_of
 from shelfstat.session import checkpointed
 
@@ -179,25 +180,18 @@ def find_clusters(sets: DataFrame) -> DataFrame:
     return components(rare.join(first, "shingle").select("node", "first"))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """The near-duplicate component of every row of ``docs`` (``doc_id``, ``text``).
-
-    Words are compared with A-Z in lower case. Returns doc_id, n_shingles,
-    component_id: the smallest doc_id that links lead to, the row's own
-    included. Texts without words, null ones included, are linked with
-    nothing. Rows that repeat an id count each; a null id names no component,
-    so one alone has a null component_id. Other columns are ignored.
-    """
+def find_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``near_duplicates`` with each row's key in ``row``, and its component's number and rows in ``group`` and ``size``."""
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    texts = docs.select("doc_id", F.translate(text_of(), upper, upper.lower()).alias("text"))
-    hashed = texts.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", word_hashes(F.col("text")).alias("words"))
+    lower = F.translate(text_of(), upper, upper.lower())
+    hashed = docs.select(row_key().alias("row"), "doc_id", word_hashes(lower).alias("words"))
     described = checkpointed(
         hashed.mapInPandas(describe, "row long, doc_id long, n_shingles long, digest binary, sketch array<long>")
     )
     sets = checkpointed(
         described.where("n_shingles > 0").groupBy("digest")
         .agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id"), F.any_value("n_shingles").alias("n_shingles"),
-             F.any_value("sketch").alias("sketch"))
+             F.any_value("sketch").alias("sketch"), F.count(F.lit(1)).alias("rows"))
     )
     clusters = checkpointed(find_clusters(sets).withColumnRenamed("component", "cluster"))
     parts = clusters.groupBy("cluster").agg(F.ceil(F.count("node") / TREE_SETS).alias("parts"))
@@ -213,7 +207,28 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .groupBy("task").applyInPandas(join_sets, "a long, b long")
     )
     grouped = sets.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    named = grouped.join(grouped.groupBy("component").agg(F.min("first_id").alias("component_id")), "component")
-    return described.join(named.select("digest", "component_id"), "digest", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
+    named = grouped.select("digest", "component").join(
+        grouped.groupBy("component").agg(F.min("first_id").alias("component_id"), F.sum("rows").alias("size")), "component"
     )
+    return described.select("row", "doc_id", "n_shingles", "digest").join(named, "digest", "left").select(
+        "row", "doc_id", "n_shingles", F.col("component").alias("group"), "size",
+        F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+    )
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """The near-duplicate component of every row of ``docs`` (``doc_id``, ``text``).
+
+    Words are compared with A-Z in lower case. Returns doc_id, n_shingles,
+    component_id: the smallest doc_id that links lead to, the row's own
+    included. Texts without words, null ones included, are linked with
+    nothing. Rows that repeat an id count each; a null id names no component,
+    so one alone has a null component_id. Other columns are ignored.
+    """
+    return find_near_duplicates(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each component, all columns kept."""
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    return one_of_each(docs, find_near_duplicates(docs).where("size > 1").select("doc_id", "row", "group", kept))
