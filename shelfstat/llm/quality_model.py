@@ -27,8 +27,8 @@ from shelfstat.session import checkpointed
 ORDER, UNIT = 4, 16
 #: One trusted text in so many is kept from training, to set the threshold.
 CALIBRATION = 5
-#: Trusted text above this quantile of perplexity is rejected, and how far beyond it others may go.
-QUANTILE, SLACK = 0.99, 1.25
+#: Texts above this quantile of the perplexities of trusted text are rejected.
+QUANTILE = 0.99
 #: N-gram probabilities that may be sent to every task, at 16 bytes each; more are joined instead.
 MOST_SENT = 4_000_000
 #: Ids of trusted texts up to which they are sent to every task instead of moving all texts to meet them.
@@ -184,7 +184,7 @@ def find_perplexity(docs: DataFrame, trusted: DataFrame, most_sent: int = MOST_S
     thresholds = (
         scored.join(known.where("aside"), F.col("doc_id") == F.col("_id"))
         .groupBy("lang")
-        .agg((F.percentile_approx("perplexity", QUANTILE, 10_000) * SLACK).alias("threshold"))
+        .agg(F.percentile_approx("perplexity", QUANTILE, 10_000).alias("threshold"))
     )
     return scored.join(thresholds, "lang", "left").select(
         "row", "doc_id", "lang", "perplexity", "threshold",

@@ -48,6 +48,18 @@ def test_perplexities_match_the_formula(spark):
         assert joined[i].perplexity == pytest.approx(rows[i].perplexity)
 
 
+def test_threshold_is_the_quantile_of_unseen_trusted_texts(spark):
+    r = random.Random(5)
+    rows = [(i, "".join(r.choice("aaabbc d") for _ in range(30)), "en") for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = quality_model.judge_perplexity(docs, docs.where("doc_id < 800").select("doc_id")).selectExpr(
+        "*", "doc_id < 800 AND pmod(xxhash64(doc_id), 5) = 0 AS unseen"
+    ).collect()
+    unseen = sorted(x.perplexity for x in found if x.unseen)
+    assert {x.threshold for x in found} == {unseen[math.ceil(0.99 * len(unseen)) - 1]}
+    assert all(x.kept == (x.perplexity <= x.threshold) for x in found)
+
+
 def test_no_trusted_text_and_no_documents(spark):
     schema = "doc_id long, text string, lang string"
     none = spark.createDataFrame([], "doc_id long")
