@@ -1,10 +1,11 @@
 """Chat conversations as training text that reads back exactly.
 
-A turn is its role's opening mark, the text and the closing mark. Every turn
-is first written with its text as it is and read again by the parser. Where
-that does not give back the same single turn, because the text holds marks or
-escapes itself, the text is escaped, which leaves no character that a mark
-begins with. Turns that read back alone also do so one after the other.
+A turn is its role's opening mark, the text and the closing mark. A text that
+holds a mark of any role is escaped, which leaves no character that a mark
+begins with, so that a tokenizer meets marks only where turns begin and end.
+Every other turn is first written with its text as it is and read again by the
+parser, and escaped where that does not give back the same single turn, because
+the text holds escapes itself. Turns that read back alone also do so one after the other.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 MARKS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("<s>", "</s>")}
 NAMED = ("[TURN]", "[/TURN]")
 TURN = r"(?s)\[(SYS|INST|TURN)\].*?\[/\1\]|<s>.*?</s>"
+ANY_MARK = r"\[/?(SYS|INST|TURN)\]|</?s>"
 #: Characters and how they are escaped, in this order; they are unescaped in reverse.
 ESCAPES = (("&", "&amp;"), ("[", "&#91;"), ("<", "&lt;"), ("\n", "&#10;"))
 TRAINED_ROLE = "assistant"
@@ -80,6 +82,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     start, end = opening(F.col("role")), closing(F.col("role"))
     plain = clean.withColumn("written", F.concat(start, "text", end)).withColumn("found", parse(F.col("written")))
     same = (F.size("found") == 1) & (F.get("found", F.lit(0)) == F.struct("role", "text"))
+    same &= ~F.rlike("text", F.lit(ANY_MARK))
     written = plain.withColumn("body", F.when(same, F.col("text")).otherwise(escape(F.col("text")))).select(
         "conv_id", "turn", "role", "text",
         F.concat(start, "body", end).alias("written"),

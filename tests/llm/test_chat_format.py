@@ -37,5 +37,16 @@ def test_plain_texts_are_not_escaped(spark):
     assert [(s.start, s.length) for s in got.loss_spans] == [(27, 4)]
 
 
+def test_single_marks_of_other_roles_are_escaped(spark):
+    marks = [m for pair in [*chat_format.MARKS.values(), chat_format.NAMED] for m in pair]
+    # made-up turns that each hold one mark
+    rows = [(i, 0, role, f"a {m} b", "", "") for i, (role, m) in enumerate((r, m) for r in ("user", "assistant", "tool") for m in marks)]
+    formatted = chat_format.format_conversations(spark.createDataFrame(rows, SCHEMA))
+    for got in formatted.collect():
+        assert sum(map(got.formatted.count, marks)) == 2, got.formatted
+    found = formatted.select(chat_format.parse(formatted["formatted"]).alias("turns"), "conv_id").collect()
+    assert {(r.conv_id, *r.turns[0]) for r in found} == {(r[0], r[2], r[3]) for r in rows}
+
+
 def test_empty_table(spark):
     assert chat_format.format_conversations(spark.createDataFrame([], SCHEMA)).count() == 0
