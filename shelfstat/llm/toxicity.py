@@ -1,7 +1,8 @@
 """Toxicity from many weak voters.
 
-The voters are word stems, taken from a bounded sample of labelled documents
-as the stems that are far more frequent in toxic ones, and a few patterns.
+The voters are words, their stems and, in scripts without spaces, short runs of
+characters, taken from a bounded sample of labelled documents as those that are
+far more frequent in toxic ones, and a few patterns.
 Each fires or not. A generative model estimates how often each fires on toxic
 and on clean texts, with the given labels as one more voter that may err, and how
 far voters only repeat each other. Its posterior labels train a linear
@@ -21,9 +22,17 @@ from shelfstat.session import checkpointed
 
 #: Letters of a word's stem: enough to join the forms of a word.
 STEM = 4
-#: Labelled documents that the classifier is fitted on, and stems that may vote.
-MOST_TRAINING, MOST_VOTERS = 50_000, 400
-#: Evidence (log-likelihood ratio) that a stem needs; by chance, one stem in ten million has as much.
+#: What stands between words. Marks belong to their letter, as accents and vowel signs do.
+BETWEEN = r"[^\p{L}\p{M}]+"
+#: Characters of scripts without spaces: Thai, Lao, Burmese, Khmer, Japanese, Chinese.
+UNSPACED = (
+    r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3041-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
+)
+#: Lengths of the runs of such characters that may vote.
+RUNS = (1, 2, 3, 4)
+#: Labelled documents that the classifier is fitted on, and terms that may vote.
+MOST_TRAINING, MOST_VOTERS = 50_000, 800
+#: Evidence (log-likelihood ratio) that a term needs; by chance, one term in ten million has as much.
 LEAST_EVIDENCE = 28.0
 #: How often a given label says toxic on a toxic and on a clean text.
 LABEL_RATES = (0.95, 0.01)
@@ -34,21 +43,25 @@ PATTERNS = {"masked word": r"[A-Za-z][*@#$%]{2,}[A-Za-z]", "!!": "!!"}
 TOXIC_FROM = 0.7
 
 
-def stems_of(text: Column) -> Column:
-    """The first letters of each word, lower case; ASCII letters and all others count as letters."""
-    words = F.split(F.lower(text), r"[\x00-\x40\x5B-\x60\x7B-\x7F]+")
-    return F.transform(words, lambda w: F.substring(w, 1, STEM))
+def terms_of(text: Column) -> Column:
+    """The distinct words of a text in lower case, their stems (``stem*``) and its runs of unspaced characters."""
+    lower = F.lower(text)
+    words = F.array_distinct(F.array_remove(F.split(lower, BETWEEN), ""))
+    long = F.filter(words, lambda w: F.length(w) >= STEM)
+    stems = F.transform(long, lambda w: F.concat(F.substring(w, 1, STEM), F.lit("*")))
+    # the pattern only looks ahead, so a run is found from every character on
+    runs = [F.regexp_extract_all(lower, F.lit(f"(?=({UNSPACED}{{{n}}}))"), F.lit(1)) for n in RUNS]
+    unspaced = F.when(F.rlike(lower, F.lit(UNSPACED)), F.concat(*runs)).otherwise(F.array().cast("array<string>"))
+    return F.array_distinct(F.concat(words, stems, unspaced))
 
 
-def find_stems(labelled: DataFrame) -> list[str]:
-    """The stems of ``labelled`` (text, toxic) with the most evidence for toxic texts."""
+def find_terms(labelled: DataFrame) -> list[str]:
+    """The terms of ``labelled`` (text, toxic) with the most evidence for toxic texts."""
     sizes = labelled.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     if not sizes[0] or not sizes[1]:
         return []
-    stems = labelled.select("toxic", F.explode(F.array_distinct(stems_of(F.col("text")))).alias("stem"))
-    counts = stems.where(F.length("stem") == STEM).groupBy("stem").agg(
-        F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("all")
-    )
+    terms = labelled.select("toxic", F.explode(terms_of(F.col("text"))).alias("term"))
+    counts = terms.groupBy("term").agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("all"))
     rate = sizes[0] / (sizes[0] + sizes[1])
     share = F.col("bad") / F.col("all")
     clean = F.when(share < 1, (F.col("all") - F.col("bad")) * F.log((1 - share) / (1 - rate))).otherwise(0.0)
@@ -58,14 +71,14 @@ def find_stems(labelled: DataFrame) -> list[str]:
         .withColumn("evidence", evidence)
         .where(F.col("evidence") >= LEAST_EVIDENCE)
     )
-    return [r["stem"] for r in found.orderBy(F.desc("evidence"), "stem").limit(MOST_VOTERS).collect()]
+    return [r["term"] for r in found.orderBy(F.desc("evidence"), "term").limit(MOST_VOTERS).collect()]
 
 
-def votes_of(text: Column, stems: list[str]) -> Column:
+def votes_of(text: Column, terms: list[str]) -> Column:
     """The names of the voters that fire on a text."""
-    known = F.array(*map(F.lit, stems)) if stems else F.array().cast("array<string>")
+    known = F.array(*map(F.lit, terms)) if terms else F.array().cast("array<string>")
     patterns = [F.when(F.rlike(text, F.lit(p)), F.lit(name)) for name, p in PATTERNS.items()]
-    return F.concat(F.array_intersect(stems_of(text), known), F.array_compact(F.array(*patterns)))
+    return F.concat(F.array_intersect(terms_of(text), known), F.array_compact(F.array(*patterns)))
 
 
 def posterior(fired: np.ndarray, labels: np.ndarray, counts: np.ndarray, rounds: int = 30) -> np.ndarray:
@@ -126,12 +139,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     )
     used = checkpointed(used)  # at most MOST_TRAINING rows, so it may be broadcast
     texts = docs.select("doc_id", text_of().alias("text"))
-    stems = find_stems(texts.join(F.broadcast(used), "doc_id"))
-    voted = checkpointed(texts.select("doc_id", votes_of(F.col("text"), stems).alias("votes")))
+    terms = find_terms(texts.join(F.broadcast(used), "doc_id"))
+    voted = checkpointed(texts.select("doc_id", votes_of(F.col("text"), terms).alias("votes")))
     patterns = voted.join(F.broadcast(used), "doc_id").groupBy(F.sort_array("votes").alias("votes"), "toxic").count().collect()
-    names = [*stems, *PATTERNS]
+    names = [*terms, *PATTERNS]
     weights, start = {n: 0.0 for n in names}, -5.0
-    if stems:
+    if terms:
         place = {n: i for i, n in enumerate(names)}
         fired = np.zeros((len(patterns), len(names)), dtype=bool)
         for i, r in enumerate(patterns):

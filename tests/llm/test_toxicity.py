@@ -29,6 +29,16 @@ def test_learns_stems_and_ignores_wrong_labels(spark):
         assert row.predicted == ("Grob" in (texts[row.doc_id] or "")), (texts[row.doc_id], row.score)
 
 
+def test_words_of_any_length_and_script(spark):
+    r = random.Random(4)  # made-up words; "zug", "loserix" and "醜悪漢" mark the toxic texts, "lose" is clean
+    plain = lambda: " ".join(r.choice(["amber", "birch", "lose", "so", "天地玄黃宇宙洪荒"]) for _ in range(12))
+    marks = ["“zug”", "«Loserix»", "¡loserix!", "天地醜悪漢玄黃宇", "宙洪荒天地玄醜悪漢"]
+    texts = [plain() + (" " + marks[i // 5 % 5] + " " + plain() if i % 5 == 0 else "") for i in range(900)]
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(600)], "doc_id long, toxic int")
+    found = toxicity.score_toxicity(documents(spark, texts), labels).collect()
+    assert [x.doc_id for x in found if x.predicted != (x.doc_id % 5 == 0)] == []
+
+
 def test_no_labels_and_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert all(r.score < 0.5 for r in toxicity.score_toxicity(documents(spark, ["a", None]), none).collect())
