@@ -43,16 +43,24 @@ PATTERNS = {"masked word": r"[A-Za-z][*@#$%]{2,}[A-Za-z]", "!!": "!!"}
 TOXIC_FROM = 0.7
 
 
+def words_in(text: Column) -> Column:
+    """The words of a text in lower case."""
+    return F.split(F.lower(text), BETWEEN)
+
+
+def runs_in(text: Column) -> Column:
+    """All runs of unspaced characters of a text, wherever they start."""
+    # the pattern only looks ahead, so a run is found from every character on
+    runs = [F.regexp_extract_all(text, F.lit(f"(?=({UNSPACED}{{{n}}}))"), F.lit(1)) for n in RUNS]
+    return F.when(F.rlike(text, F.lit(UNSPACED)), F.concat(*runs)).otherwise(F.array().cast("array<string>"))
+
+
 def terms_of(text: Column) -> Column:
-    """The distinct words of a text in lower case, their stems (``stem*``) and its runs of unspaced characters."""
-    lower = F.lower(text)
-    words = F.array_distinct(F.array_remove(F.split(lower, BETWEEN), ""))
+    """The distinct words of a text, their stems (``stem*``) and its runs of unspaced characters."""
+    words = F.array_distinct(F.array_remove(words_in(text), ""))
     long = F.filter(words, lambda w: F.length(w) >= STEM)
     stems = F.transform(long, lambda w: F.concat(F.substring(w, 1, STEM), F.lit("*")))
-    # the pattern only looks ahead, so a run is found from every character on
-    runs = [F.regexp_extract_all(lower, F.lit(f"(?=({UNSPACED}{{{n}}}))"), F.lit(1)) for n in RUNS]
-    unspaced = F.when(F.rlike(lower, F.lit(UNSPACED)), F.concat(*runs)).otherwise(F.array().cast("array<string>"))
-    return F.array_distinct(F.concat(words, stems, unspaced))
+    return F.array_distinct(F.concat(words, stems, runs_in(text)))
 
 
 def find_terms(labelled: DataFrame) -> list[str]:
@@ -74,11 +82,18 @@ def find_terms(labelled: DataFrame) -> list[str]:
     return [r["term"] for r in found.orderBy(F.desc("evidence"), "term").limit(MOST_VOTERS).collect()]
 
 
-def votes_of(text: Column, terms: list[str]) -> Column:
-    """The names of the voters that fire on a text."""
-    known = F.array(*map(F.lit, terms)) if terms else F.array().cast("array<string>")
+def find_votes(texts: DataFrame, terms: list[str]) -> DataFrame:
+    """(doc_id, votes): the names of the voters that fire on each text."""
+    stems, plain = [t[:-1] for t in terms if t.endswith("*")], [t for t in terms if not t.endswith("*")]
+    text, words = F.col("text"), F.col("words")
+    begun = F.filter(F.transform(words, lambda w: F.substring(w, 1, STEM)), lambda s: s.isin(stems))
+    found = [F.filter(words, lambda w: w.isin(plain)), F.transform(begun, lambda s: F.concat(s, F.lit("*")))]
+    if any(max(t) >= "\u0E00" for t in plain):  # the first of the unspaced characters
+        found.append(F.filter(runs_in(text), lambda r: r.isin(plain)))
     patterns = [F.when(F.rlike(text, F.lit(p)), F.lit(name)) for name, p in PATTERNS.items()]
-    return F.concat(F.array_intersect(terms_of(text), known), F.array_compact(F.array(*patterns)))
+    votes = F.concat(F.array_distinct(F.concat(*found)), F.array_compact(F.array(*patterns)))
+    # the words are a column of their own, so that each text is split once
+    return texts.select("doc_id", "text", words_in(text).alias("words")).select("doc_id", votes.alias("votes"))
 
 
 def posterior(fired: np.ndarray, labels: np.ndarray, counts: np.ndarray, rounds: int = 30) -> np.ndarray:
@@ -140,7 +155,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     used = checkpointed(used)  # at most MOST_TRAINING rows, so it may be broadcast
     texts = docs.select("doc_id", text_of().alias("text"))
     terms = find_terms(texts.join(F.broadcast(used), "doc_id"))
-    voted = checkpointed(texts.select("doc_id", votes_of(F.col("text"), terms).alias("votes")))
+    voted = checkpointed(find_votes(texts, terms))
     patterns = voted.join(F.broadcast(used), "doc_id").groupBy(F.sort_array("votes").alias("votes"), "toxic").count().collect()
     names = [*terms, *PATTERNS]
     weights, start = {n: 0.0 for n in names}, -5.0
