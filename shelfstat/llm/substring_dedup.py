@@ -1,12 +1,12 @@
 """Removing passages that an earlier document holds already.
 
-A document is parsed into factors against the texts of all earlier ones. The
-reference texts are indexed by blocks that their own words define: of every
+Passages are found by hashes, which are grouped over many tasks, and not by
+extending each match as far as it goes. Texts are cut into blocks that their own words define: of every
 window of ``WINDOW`` words, the run of ``ANCHOR`` words with the smallest hash
 is its anchor, and the consecutive windows with one anchor make a block. A
 passage that occurs elsewhere has the same anchors there, wherever it stands.
-A block that an earlier document has whole is a factor at once. Where blocks
-share an anchor but differ, a factor ends inside, and their windows are
+A block that an earlier document has whole is a repeat at once. Where blocks
+share an anchor but differ, a repeat may end inside, and their windows are
 compared one by one.
 """
 
