@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from shelfstat.llm import (
     chat_format,
     exact_dedup,
+    fill_in_middle,
     mixing,
     packing,
+    periodic_runs,
     quality_model,
     quality_rules,
     sharding,
@@ -82,3 +84,24 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's component of texts that share three quarters of their five-word shingles."""
     return similarity_join.near_duplicates(table(spark, folder, "documents"))
+
+
+def middles_to_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for filling in its middle, with digests of the output and of the text read back."""
+    output, form = F.col("output"), F.col("form")
+    return fill_in_middle.rearrange(table(spark, folder, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2(output, 256).alias("output_sha256"), F.sha2(fill_in_middle.restore(output, form), 256).alias("restored_sha256"),
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's longest periodic run, with digests of all runs and of the words left without their repeats."""
+    runs, best = F.col("runs"), F.col("best")
+    longest = F.array_max(F.transform(runs, lambda r: F.struct(r.length.alias("length"), (-r.start).alias("before"), (-r.period).alias("shortest"))))
+    lines = F.transform(runs, lambda r: F.format_string("%d,%d,%d\n", r.start, r.length, r.period))
+    return periodic_runs.find_runs(docs).withColumn("best", longest).select(
+        "doc_id", F.size(runs).cast("long").alias("n_runs"), (-best["before"]).alias("start"), best["length"].alias("length"),
+        (-best["shortest"]).alias("period"), F.floor(1000 * best["length"] / -best["shortest"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
