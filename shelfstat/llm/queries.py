@@ -9,6 +9,7 @@ from shelfstat.llm import (
     chat_format,
     exact_dedup,
     fill_in_middle,
+    language_scores,
     mixing,
     packing,
     periodic_runs,
@@ -105,3 +106,10 @@ def run_digests(docs: DataFrame) -> DataFrame:
         (-best["shortest"]).alias("period"), F.floor(1000 * best["length"] / -best["shortest"]).alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log-likelihood, by word counts and by a recurrent model that a fifth of the documents is held out from."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
+    scored = language_scores.score_texts(table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
