@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfstat.sources.store import hadoop_path
+
 
 def build_session(master: str | None = None, app: str = "shelfstat", **conf: str) -> SparkSession:
     """A session with adaptive execution on and the web UI off.
@@ -59,9 +61,9 @@ def stored(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared work folder as Parquet and read from there.
 
     For large frames: it takes less room than a checkpoint, and readers fetch
-    only the columns they need. The files stay until the work folder is cleared.
+    only the columns they need. The files go when the application ends.
     """
-    path = work_path(df.sparkSession, "frames", fresh=True)
+    path = scratch_path(df.sparkSession, "frames")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -72,6 +74,15 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     return "/".join([checkpoint_root(spark), "shelfstat", *tail])
 
 
+def scratch_path(spark: SparkSession, *parts: str) -> str:
+    """A new path under the shared work folder; what is written there is removed when the application ends."""
+    path = work_path(spark, *parts, fresh=True)
+    files, folder = hadoop_path(spark, path)
+    files.mkdirs(folder.getParent())
+    files.deleteOnExit(folder)
+    return path
+
+
 def folder_key(path: str) -> str:
     """A short stable name for a folder, to keep work of different inputs apart."""
     return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
