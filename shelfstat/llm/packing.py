@@ -5,8 +5,9 @@ pieces are dealt at random into blocks of bounded size, and each block is
 packed by itself, longest piece first. Open bins are kept in the order of the
 room they have left; the search begins at the tightest bin that could hold the
 piece and goes on to the next until one is found that has no conflict. A bin
-keeps a bitmap of the duplicate clusters in it, which may not repeat, and one
-of the sources in it, each of which may come ``per_source`` times.
+keeps a bitmap of the duplicate clusters in it, which may not repeat, and
+bitmaps of the sources in it. A source that has come ``per_source`` times gives way to
+others; a piece that finds no such bin takes the tightest in which only its source repeats.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ def best_fit(
     """(bin, start) of each (length, source, cluster); source and cluster are small numbers.
 
     Lengths must not rise from one piece to the next by more than the capacity
-    allows; longest first packs best. Cluster -1 conflicts with nothing.
+    allows; longest first packs best. Cluster -1 conflicts with nothing. A new
+    bin is begun only where no open one has room for the piece without a copy of it.
     """
     bins: list[tuple[int, int]] = []  # (room left, bin), in order
     clusters: list[int] = []
@@ -40,11 +42,15 @@ def best_fit(
     found = []
     for length, source, cluster in pieces:
         source_bit, cluster_bit = 1 << source, 1 << cluster if cluster >= 0 else 0
-        at = bisect_left(bins, (length, -1))
-        while at < len(bins) and (
-            clusters[bins[at][1]] & cluster_bit or sources[bins[at][1]][-1] & source_bit
-        ):
+        at, repeated = bisect_left(bins, (length, -1)), None
+        while at < len(bins):
+            if not clusters[bins[at][1]] & cluster_bit:
+                if not sources[bins[at][1]][-1] & source_bit:
+                    break
+                repeated = at if repeated is None else repeated
             at += 1
+        if at == len(bins) and repeated is not None:
+            at = repeated
         if at < len(bins):
             room, number = bins.pop(at)
         else:
@@ -54,7 +60,7 @@ def best_fit(
         found.append((number, capacity - room))
         clusters[number] |= cluster_bit
         planes = sources[number]
-        planes[next(i for i, plane in enumerate(planes) if not plane & source_bit)] |= source_bit
+        planes[next((i for i, plane in enumerate(planes) if not plane & source_bit), -1)] |= source_bit
         if room > length:
             insort(bins, (room - length, number))
     return found

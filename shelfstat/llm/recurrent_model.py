@@ -37,6 +37,8 @@ class Network:
             "symbols": (groups, units + 1, members),
         }
         self.size = sum(int(np.prod(s)) for s in self.shapes.values())
+        #: The class of each symbol.
+        self.classes = np.append(np.repeat(np.arange(groups), members), np.arange(groups, groups + singles)).astype(np.int16)
 
     def parts(self, weights: np.ndarray) -> dict[str, np.ndarray]:
         """The weight matrices, as views of the vector."""
@@ -55,10 +57,6 @@ class Network:
         parts["classes"][-1] = np.log(totals / totals.sum())
         return weights
 
-    def class_of(self, symbols: np.ndarray) -> np.ndarray:
-        shared = self.groups * self.members
-        return np.where(symbols < shared, symbols // self.members, symbols - shared + self.groups)
-
     def step(self, p: dict[str, np.ndarray], state: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next state, and what its slope is made of."""
         n = self.units
@@ -77,23 +75,23 @@ class Network:
         With ``slopes``, those of the output weights are added there, and the
         states' slopes are returned.
         """
-        rows, classes = np.arange(len(symbols)), self.class_of(symbols)
-        found, share = _choose(states, p["classes"], rows, classes, slopes is not None)
+        sloped, classes = slopes is not None, self.classes[symbols]
+        # a last column of ones meets the row of biases
+        states = np.concatenate([states, np.ones((len(states), 1), np.float32)], axis=1)
+        found, share = _choose(states, p["classes"], classes, sloped)
         back = None
-        if slopes is not None:
-            slopes["classes"][:-1] += states.T @ share
-            slopes["classes"][-1] += share.sum(axis=0)
+        if sloped:
+            slopes["classes"] += states.T @ share
             back = share @ p["classes"][:-1].T
-        order = np.argsort(classes.astype(np.int16), kind="stable")
+        order = np.argsort(classes, kind="stable")
         bounds = np.searchsorted(classes[order], np.arange(self.groups + 1))
         for group in np.flatnonzero(np.diff(bounds)):
             rows = order[bounds[group] : bounds[group + 1]]
             some = states[rows]
-            log_p, share = _choose(some, p["symbols"][group], np.arange(len(rows)), symbols[rows] % self.members, slopes is not None)
+            log_p, share = _choose(some, p["symbols"][group], symbols[rows] % self.members, sloped)
             found[rows] += log_p
-            if slopes is not None:
-                slopes["symbols"][group, :-1] += some.T @ share
-                slopes["symbols"][group, -1] += share.sum(axis=0)
+            if sloped:
+                slopes["symbols"][group] += some.T @ share
                 back[rows] += share @ p["symbols"][group, :-1].T
         return found, back
 
@@ -163,18 +161,17 @@ class Network:
         return scores
 
 
-def _choose(
-    states: np.ndarray, weights: np.ndarray, rows: np.ndarray, chosen: np.ndarray, sloped: bool
-) -> tuple[np.ndarray, np.ndarray | None]:
+def _choose(states: np.ndarray, weights: np.ndarray, chosen: np.ndarray, sloped: bool) -> tuple[np.ndarray, np.ndarray | None]:
     """Log-probabilities of the chosen columns of a softmax and, if asked for, the slope of its inputs."""
-    level = states @ weights[:-1] + weights[-1]
-    level -= level.max(axis=1, keepdims=True)
+    rows, level = np.arange(len(chosen)), states @ weights
+    if np.abs(weights).sum(axis=0).max() > 80:  # states lie between -1 and 1, so that smaller sums are safe for exp
+        level -= level.max(axis=1, keepdims=True)
     picked = level[rows, chosen]
     share = np.exp(level, out=level)
-    total = share.sum(axis=1)
+    total = share @ np.ones(share.shape[1], share.dtype)
     if not sloped:
         return picked - np.log(total), None
-    share /= total[:, None]
+    share *= (1 / total)[:, None]
     share[rows, chosen] -= 1
     return picked - np.log(total), share
 

@@ -22,6 +22,8 @@ from shelfstat.session import checkpointed
 
 #: Letters of a word's stem: enough to join the forms of a word.
 STEM = 4
+#: Different words that a stem needs in toxic texts. With fewer, words that only begin alike would be judged by one.
+STEM_WORDS = 5
 #: What stands between words. Marks belong to their letter, as accents and vowel signs do.
 BETWEEN = r"[^\p{L}\p{M}]+"
 #: Characters of scripts without spaces: Thai, Lao, Burmese, Khmer, Japanese, Chinese.
@@ -69,13 +71,16 @@ def find_terms(labelled: DataFrame) -> list[str]:
     if not sizes[0] or not sizes[1]:
         return []
     terms = labelled.select("toxic", F.explode(terms_of(F.col("text"))).alias("term"))
-    counts = terms.groupBy("term").agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("all"))
+    counts = checkpointed(terms.groupBy("term").agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("all")))
+    stem, is_stem = F.concat(F.substring("term", 1, STEM), F.lit("*")), F.endswith("term", F.lit("*"))
+    backed = counts.where(~is_stem & (F.col("bad") > 0)).groupBy(stem.alias("term")).count().where(F.col("count") >= STEM_WORDS)
     rate = sizes[0] / (sizes[0] + sizes[1])
     share = F.col("bad") / F.col("all")
     clean = F.when(share < 1, (F.col("all") - F.col("bad")) * F.log((1 - share) / (1 - rate))).otherwise(0.0)
     evidence = 2 * (F.col("bad") * F.log(share / rate) + clean)
     found = (
-        counts.where((F.col("bad") > 0) & (share > 3 * rate))
+        counts.where(~is_stem).unionByName(counts.join(backed.select("term"), "term"))
+        .where((F.col("bad") > 0) & (share > 3 * rate))
         .withColumn("evidence", evidence)
         .where(F.col("evidence") >= LEAST_EVIDENCE)
     )
@@ -114,6 +119,7 @@ def posterior(fired: np.ndarray, labels: np.ndarray, counts: np.ndarray, rounds:
             spread = np.sqrt(rate * (1 - rate))
             related = np.clip(both / np.outer(spread, spread), 0, 1)
             np.fill_diagonal(related, 0)
+            related[-1] = related[:, -1] = 0  # a label is given by someone who knows nothing of the voters
             shared = np.maximum(shared, 1 + np.where(related > REPEATS, related, 0).sum(axis=1))
             rates.append(rate)
         a, b = rates
@@ -146,7 +152,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Returns doc_id, score (0 to 1), predicted (1 from ``TOXIC_FROM``). Only
     the text decides a score. A null text counts as empty. Labels beyond
     ``MOST_TRAINING`` are not used, nor are null ones; without any toxic label
-    no text is scored above one half. Other columns are ignored.
+    no text is scored above one half. Of the terms with enough evidence, the ``MOST_VOTERS`` with the most
+    vote. A text may be as long as a row can hold. Other columns are ignored.
     """
     used = (
         labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))

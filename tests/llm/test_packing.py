@@ -12,10 +12,9 @@ def plain_best_fit(pieces, capacity, per_source):
     for length, source, cluster in pieces:
         fits = [
             b for b in range(len(bins))
-            if sum(p[0] for p in bins[b]) + length <= capacity
-            and sum(p[1] == source for p in bins[b]) < per_source
-            and (cluster < 0 or all(p[2] != cluster for p in bins[b]))
+            if sum(p[0] for p in bins[b]) + length <= capacity and (cluster < 0 or all(p[2] != cluster for p in bins[b]))
         ]
+        fits = [b for b in fits if sum(p[1] == source for p in bins[b]) < per_source] or fits
         if not fits:
             bins.append([])
         b = min(fits, key=lambda b: (capacity - sum(p[0] for p in bins[b]), b), default=len(bins) - 1)
@@ -50,5 +49,11 @@ def test_every_word_has_its_place(spark):
         assert sum(texts[i] == "same text here" for *_, i in placed) <= 1
 
 
+def test_many_short_texts_of_one_source_fill_their_sequences(spark):
+    texts = [" ".join(f"w{i}x{j}" for j in range(10)) for i in range(4000)]
+    rows = packing.pack_documents(documents(spark, texts, ["one"] * 4000)).collect()
+    assert 10 * 4000 >= 0.95 * 2048 * len({p.bin for p in rows})
+
+
 def test_empty_table(spark):
     assert packing.pack_documents(documents(spark, [])).count() == 0

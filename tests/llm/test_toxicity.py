@@ -15,7 +15,18 @@ def test_held_out_documents(spark, sf001):
     assert rows.count() == queries.table(spark, sf001, "documents").count()
 
 
-def test_learns_stems_and_ignores_wrong_labels(spark):
+def test_clean_words_that_begin_like_toxic_ones(spark, sf001):
+    # made-up clean sentences; their words share first letters with insults
+    one = "Take the path, or you lose an hour; it is a worthy walk past Morocco Street."
+    texts = [one, one + " The prince went in disguise.", " ".join([one] * 400)]
+    labels = queries.table(spark, sf001, "labels")
+    documents_ = queries.table(spark, sf001, "documents").select("doc_id", "text")
+    made = spark.createDataFrame([(-1 - i, t) for i, t in enumerate(texts)], documents_.schema)
+    scored = toxicity.score_toxicity(documents_.union(made), labels).where("doc_id < 0").collect()
+    assert len(scored) == 3 and all(r.score < 0.5 for r in scored)
+
+
+def test_learns_words_and_ignores_wrong_labels(spark):
     r = random.Random(3)  # made-up words; "grob..." marks the toxic texts
     texts, labels = [None, ""], []
     for i in range(2, 600):
