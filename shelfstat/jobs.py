@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfstat import __version__
 from shelfstat.plans import checks as C
+from shelfstat.plans import comparisons as CM
 from shelfstat.plans import load_jobs as J
 from shelfstat.plans import loaders as L
 from shelfstat.plans import profiles as P
+from shelfstat.plans import release_jobs as RJ
 from shelfstat.plans import reports as R
 from shelfstat.plans import schools as S
 from shelfstat.plans.tables import loaded
 from shelfstat.session import folder_key, work_path
 from shelfstat.sources import store
-from shelfstat.sources.inputs import Inputs
+from shelfstat.sources.inputs import Inputs, later_inputs
 from shelfstat.streaming import loads as ST
 
 DEFAULT_N = 1_000_000.0
@@ -402,3 +404,45 @@ def stream_load_employee_expenditures(spark: SparkSession, input_dir: str) -> Da
 
 def county_measure_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     return P.county_measure_coverage(loaded(spark, input_dir))
+
+
+# ---------------------------------------------------------------------------
+# Libraries compared with each other.
+
+
+def nearest_library(spark: SparkSession, input_dir: str) -> DataFrame:
+    return CM.nearest_library(loaded(spark, input_dir))
+
+
+def peer_libraries(spark: SparkSession, input_dir: str, k: int = 10) -> DataFrame:
+    return CM.peer_libraries(loaded(spark, input_dir), k)
+
+
+def library_standing(spark: SparkSession, input_dir: str) -> DataFrame:
+    return CM.library_standing(loaded(spark, input_dir))
+
+
+def joint_reporting_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    return CM.joint_reporting_groups(loaded(spark, input_dir))
+
+
+# ---------------------------------------------------------------------------
+# Two releases of the statistics. Stored releases go under the shared work folder by default.
+
+
+def load_later_release(spark: SparkSession, input_dir: str, target: str | None = None) -> DataFrame:
+    root = target or work_path(spark, "releases", __version__, folder_key(input_dir))
+    return RJ.load_later_release(spark, input_dir, root)
+
+
+def measure_changes_between_loads(spark: SparkSession, input_dir: str, target: str | None = None) -> DataFrame:
+    root = target or work_path(spark, "measure_releases", __version__, folder_key(input_dir))
+    return RJ.measure_changes_between_loads(spark, input_dir, root)
+
+
+def operating_revenue_change_by_state(spark: SparkSession, input_dir: str) -> DataFrame:
+    return RJ.operating_revenue_change_by_state(*RJ.reporting_releases(spark, input_dir))
+
+
+def combine_measure_releases(spark: SparkSession, input_dir: str) -> DataFrame:
+    return RJ.combine_measure_releases(Inputs(spark, input_dir), later_inputs(spark, input_dir))

@@ -57,8 +57,8 @@ def _check_key(spark: SparkSession, name: str, path: str) -> None:
         raise ValueError(f"table {name!r} breaks its primary key; nothing was replaced")
 
 
-def _validate(spark: SparkSession, staged: dict[str, str]) -> None:
-    """Key and not-null rules on the staged tables; raises on any violation."""
+def check_keys(spark: SparkSession, staged: dict[str, str]) -> None:
+    """Key and not-null rules on tables just written; raises on any violation."""
     checks = {name: path for name, path in staged.items() if name in LOADED}
     with ThreadPoolExecutor(max_workers=4) as pool:
         for f in [pool.submit(_check_key, spark, name, path) for name, path in checks.items()]:
@@ -143,7 +143,7 @@ def seed_all(spark: SparkSession, input_dir: str, target: str, **load_options) -
     run_id = store.new_run_id()
     with _aggregated_once(spark, t, target):
         staged = _stage_all({name: t.table(name) for name in TABLE_ORDER}, target, run_id)
-        _validate(spark, staged)
+        check_keys(spark, staged)
         staged.update(_stage_all(_side_outputs(t, StagedTables(spark, staged)), target, run_id))
     for name, path in staged.items():
         store.publish(spark, path, target, name, run_id)
@@ -175,7 +175,7 @@ def seed_if_empty(spark: SparkSession, input_dir: str, target: str, **load_optio
             for name in todo:
                 run_id = store.new_run_id()
                 path = store.stage(t.table(name), target, name, run_id)
-                _validate(spark, {name: path})
+                check_keys(spark, {name: path})
                 store.publish(spark, path, target, name, run_id)
             side_run = store.new_run_id()
             for name, path in _stage_all(_side_outputs(t, StoredTables(spark, target)), target, side_run).items():

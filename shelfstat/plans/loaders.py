@@ -261,6 +261,15 @@ LIBRARY_REQUIRED = [
 ]
 
 
+def library_rules() -> list[tuple[str, Column]]:
+    """What keeps a raw library record out, whatever other records there are."""
+    return [
+        ("null_cell", _any_null(LIBRARY_REQUIRED)),
+        ("too_long", F.length("library_id") > MAX_LENGTH),
+        ("out_of_range", any_out_of_range(["longitude", "latitude"])),
+    ]
+
+
 def load_libraries(raw: DataFrame) -> Load:
     """Libraries: state and county move ahead of the six measure keys and
     coordinates round to whole degrees; rows are then compared (ids exactly,
@@ -269,11 +278,7 @@ def load_libraries(raw: DataFrame) -> Load:
         "libraries",
         raw.select(*LIBRARY_REQUIRED, *MEASURE_KEYS),
         ["library_id"],
-        [
-            ("null_cell", _any_null(LIBRARY_REQUIRED)),
-            ("too_long", F.length("library_id") > MAX_LENGTH),
-            ("out_of_range", any_out_of_range(["longitude", "latitude"])),
-        ],
+        library_rules(),
         library_rows,
     )
 

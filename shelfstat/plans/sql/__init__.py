@@ -32,3 +32,8 @@ def statement(name: str) -> str:
     if body[:4].upper() == "WITH":
         return f"WITH {prelude},\n{body[4:].lstrip()}"
     return f"WITH {prelude}\n{body}"
+
+
+def select_table(table: str, columns: list[str]) -> str:
+    """SQL that selects the loaded rows of one typed table."""
+    return f"WITH {_read('loaded_tables')}\nSELECT {', '.join(columns)} FROM l_{table}"

@@ -37,3 +37,20 @@ class Inputs:
         obj = cls(spark, "")
         obj._cache.update(frames)
         return obj
+
+
+#: Inputs that are released again, in files named ``later_`` and the input's name.
+LATER = (
+    "school_lines",
+    "employee_expenditure_lines",
+    "staff_members_counts",
+    "operating_revenues",
+    "collection_expenditures",
+)
+
+
+def later_inputs(spark: SparkSession, folder: str) -> Inputs:
+    """The inputs of ``folder`` with those that have a later release taken from it."""
+    later = {name: spark.read.schema(RAW[name]).parquet(input_path(folder, f"later_{name}")) for name in LATER}
+    unchanged = Inputs(spark, folder)
+    return Inputs.from_frames(spark, {name: unchanged[name] for name in RAW if name not in LATER} | later)

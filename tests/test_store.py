@@ -86,7 +86,7 @@ def test_failed_validation_replaces_nothing(spark, odd_dir, monkeypatch):
     def refuse(*args, **kwargs):
         raise ValueError("made-up validation failure for the test")
 
-    monkeypatch.setattr(J, "_validate", refuse)
+    monkeypatch.setattr(J, "check_keys", refuse)
     with pytest.raises(ValueError):
         J.seed_all(spark, odd_dir, target)
     assert {n: store.current_version(spark, target, n) for n in TABLE_ORDER} == before
