@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstat.llm.running import with_total_before
+from shelfstat.llm.selection import matched, row_key
 from shelfstat.llm.words import text_of, word_count
 from shelfstat.session import checkpointed
 
@@ -59,9 +60,19 @@ def mix_sources(
     Returns doc_id, size (words), source_size, target, taken. The row in which
     a budget ends is taken in part, so each source's total is its target. A
     null text has no words, a null source is a source of its own, the last
-    one. Rows that repeat an id count each. Other columns are ignored.
+    one. Rows that repeat an id, or have none, count each. Other columns are ignored.
     """
-    sized = checkpointed(docs.select("doc_id", "source", word_count(text_of()).alias("size")))
+    return find_mix(docs, weights, share, passes)
+
+
+def find_mix(
+    docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, passes: int = MOST_PASSES, keys: dict[str, Column] | None = None
+) -> DataFrame:
+    """``mix_sources`` with the columns in ``keys``, which tell rows apart."""
+    keys = keys or {}
+    sized = checkpointed(
+        docs.select("doc_id", "source", word_count(text_of()).alias("size"), *[c.alias(name) for name, c in keys.items()])
+    )
     sources = (
         sized.groupBy("source")
         .agg(F.sum("size").alias("source_size"))
@@ -70,7 +81,7 @@ def mix_sources(
     )
     planned = targets(sources, share, passes)
     named = sized.join(planned, sized["source"].eqNullSafe(planned["source"])).select(
-        "doc_id", "size", "source_no", "source_size", "target", F.xxhash64("doc_id", "size").alias("_key")
+        "doc_id", "size", "source_no", "source_size", "target", F.xxhash64("doc_id", "size").alias("_key"), *keys
     )
     budget, size = F.round("target").cast("long"), F.col("source_size")
     rounds = F.when(size > 0, F.floor(budget / size)).otherwise(0)
@@ -81,6 +92,7 @@ def mix_sources(
         "source_size",
         "target",
         (rounds * F.col("size") + F.greatest(F.lit(0), F.least("size", last_part))).cast("long").alias("taken"),
+        *keys,
     )
 
 
@@ -88,14 +100,13 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the mix takes, repeated as often as it takes them.
 
     A document in which a budget ends counts when at least half of it fits.
-    Documents without words stay once.
+    Documents without words stay once. Rows are told apart by id, text and
+    source; of rows equal in all three, as many copies are taken as the mix takes of
+    them together, up to chance. All columns are kept, whatever their names.
     """
-    times = mix_sources(docs).groupBy("doc_id").agg(
-        F.max(F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size")))).alias("_times")
-    )
-    kept = times.where("_times > 0").withColumnRenamed("doc_id", "_id")
-    return (
-        docs.join(kept, docs["doc_id"].eqNullSafe(kept["_id"]))
-        .withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int"))))
-        .select(*[docs[c] for c in docs.columns])
-    )
+    taken = find_mix(docs, keys={"row": row_key("source")})
+    times = F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size")))
+    kept = taken.groupBy("doc_id", "row").agg(F.avg(times).alias("_times")).where("_times > 0")
+    copies = F.floor(kept["_times"] + F.rand(1)).cast("int")  # a whole number stays as it is
+    whole = F.struct(*[docs[c] for c in docs.columns])
+    return matched(docs, kept, "inner", "source").select(F.explode(F.array_repeat(whole, copies)).alias("_doc")).select("_doc.*")

@@ -1,4 +1,4 @@
-"""Dropping documents that an operator decided against."""
+"""Finding the rows that an operator decided on, and dropping documents."""
 
 from __future__ import annotations
 
@@ -9,6 +9,15 @@ from shelfstat.llm.words import text_of
 from shelfstat.session import checkpointed
 
 
+def joined(rows: DataFrame, found: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """``rows`` with what an aggregate by ``keys`` (longs) found.
+
+    The keys are computed anew (their bits inverted twice), which puts a shuffle
+    right under the join, so that Spark can split the task of a hot key.
+    """
+    return rows.join(found.withColumns({k: F.bitwise_not(F.bitwise_not(k)) for k in keys}), keys, how)
+
+
 def row_key(*columns: str) -> Column:
     """A hash of doc_id, text and ``columns``, which tells rows apart that share an id or have none."""
     return F.xxhash64("doc_id", text_of(), *columns)

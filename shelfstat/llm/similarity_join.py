@@ -21,10 +21,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfstat.llm.components import components
 from shelfstat.llm.hashing import range_hashes, run_hashes, word_hashes
-from shelfstat.llm.selection import one_of_each, row_key
+from shelfstat.llm.selection import joined, one_of_each, row_key
 from shelfstat.llm.words import text_of
+from shelfstat.operators.components import components
 from shelfstat.session import checkpointed
 
 SHINGLE = 5
@@ -169,7 +169,7 @@ def find_clusters(sets: DataFrame) -> DataFrame:
     sketched = sets.select("node", "n_shingles", F.explode("sketch").alias("shingle"))
     shared = sketched.groupBy("shingle").count().where("count > 1")
     rare = (
-        sketched.join(shared, "shingle").groupBy("node", "n_shingles")
+        joined(sketched, shared, ["shingle"]).groupBy("node", "n_shingles")
         .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("found"))
         .withColumn("use", F.size("found") - least_common(F.col("n_shingles")) + 1)
         .where("use > 0")
@@ -177,7 +177,7 @@ def find_clusters(sets: DataFrame) -> DataFrame:
     )
     rare = checkpointed(rare)
     first = rare.groupBy("shingle").agg(F.min("node").alias("first"))
-    return components(rare.join(first, "shingle").select("node", "first"))
+    return components(joined(rare, first, ["shingle"]).select("node", "first"))
 
 
 def find_near_duplicates(docs: DataFrame) -> DataFrame:

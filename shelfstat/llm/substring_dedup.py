@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstat.llm.hashing import range_hashes, run_hashes, word_hashes
+from shelfstat.llm.selection import joined
 from shelfstat.llm.words import text_of, words_of
 from shelfstat.session import stored
 
@@ -87,15 +88,6 @@ def remove_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
-def joined(rows: DataFrame, found: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """``rows`` with what an aggregate by ``keys`` (longs) found.
-
-    The keys are computed anew (their bits inverted twice), which puts a shuffle
-    right under the join, so that Spark can split the task of a hot key.
-    """
-    return rows.join(found.withColumns({k: F.bitwise_not(F.bitwise_not(k)) for k in keys}), keys, how)
-
-
 def with_first(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Adds the smallest doc_id of each key that several ids share; null for other keys."""
     ids = rows.groupBy(*keys).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))

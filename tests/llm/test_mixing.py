@@ -1,6 +1,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 from rows import documents, odd_texts
 
 from shelfstat.llm import mixing
@@ -53,3 +54,17 @@ def test_mixed_documents_repeat_rows(spark):
     ids = [r.doc_id for r in mixed.collect()]
     assert ids.count(10) == 1 and max(ids.count(i) for i in range(10)) == 2
     assert len(ids) == pytest.approx(15 + 1, abs=1)
+
+
+def test_budgets_hold_without_ids_and_with_clashing_names(spark):
+    rows = [(None, f"w{i} " * 100, "a", i) for i in range(40)] + [(7, f"x{i} " * 100, "b", i) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _time int").withColumn("_doc", rows_text("_time"))
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    taken = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
+    # 12,000 words by weights 3 and 1, with at most 8,000 of a source
+    assert taken == {"a": pytest.approx(80, abs=1), "b": pytest.approx(40, abs=1)}
+
+
+def rows_text(name):
+    return F.col(name).cast("string")
