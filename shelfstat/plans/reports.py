@@ -369,9 +369,6 @@ def collection_expenditure_ranking(t: Tables) -> DataFrame:
     return measure_ranking(t, "collection_expenditures", "total_collection_expenditures")
 
 
-SHARE_PART = "decimal(17,0)"
-
-
 def low_librarian_share(t: Tables, threshold: float = 15.0) -> DataFrame:
     """Counties where librarians are on average under ``threshold`` % of library staff.
 
@@ -383,8 +380,9 @@ def low_librarian_share(t: Tables, threshold: float = 15.0) -> DataFrame:
     staffed = with_measure(libs, t, "staff_members_counts").where(
         (F.col("librarians") + F.col("employees")) > 0
     )
-    # operands this narrow leave the quotient 18 decimals; the mean is rounded so that exactly 15 is 15
-    share = (F.col("librarians") * 100).cast(SHARE_PART) / (F.col("librarians") + F.col("employees")).cast(SHARE_PART)
+    # wide enough for any stored number, and the quotient still has 18 decimals; the mean is rounded so that exactly 15 is 15
+    staff = (F.col("librarians") + F.col("employees")).cast("decimal(19,0)")
+    share = (F.col("librarians") * 100).cast("decimal(20,0)") / staff
     means = (
         staffed.groupBy("state_code", "county_code")
         .agg(F.round(F.avg(share), 12).alias("_mean"))

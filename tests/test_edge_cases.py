@@ -223,3 +223,12 @@ def test_low_librarian_share_of_exactly_fifteen(spark):
     t = make_tables(spark, states=STATES, counties=[(1, 1, 10, "A"), (1, 2, 10, "B")], libraries=libs,
                     staff_members_counts=staff)
     assert [r.county_code for r in R.low_librarian_share(t).collect()] == [2]
+
+
+def test_low_librarian_share_with_the_largest_numbers(spark):
+    most = 999_999_999_999_999_744.0  # the largest double below 10^18, which whole numbers are stored up to
+    t = make_tables(
+        spark, states=STATES, counties=[(1, 1, 5, "One")], libraries=[library("A", staff=1), library("B", staff=2)],
+        staff_members_counts=[(1, 1.0, most), (2, 2e15, 1e17)],
+    )
+    assert [r[0] for r in R.low_librarian_share(t).collect()] == [1]
