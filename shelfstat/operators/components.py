@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstat.session import checkpointed
+from shelfstat.session import stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -15,9 +15,11 @@ def components(links: DataFrame) -> DataFrame:
     larger neighbours, then its smaller ones, on the smallest of them, until
     nothing changes; the rounds grow with the logarithm of the graph. A node with
     a large share of all links is joined under a shuffle of its own, which lets Spark split it.
+    Each round is written as Parquet, whose size Spark knows: its estimate for a
+    checkpoint is that of the joins before it, which multiplies from round to round.
     """
     a, b = (F.col(c) for c in links.columns)
-    edges = checkpointed(links.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
+    edges = stored(links.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
     before = None
     while (now := edges.agg(F.count("u"), F.bit_xor(F.xxhash64("u", "v"))).first()) != before:
         before = now
@@ -25,7 +27,7 @@ def components(links: DataFrame) -> DataFrame:
         larger = with_least(both, F.min(F.least("u", "v"))).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         least = larger.groupBy("u").agg(F.min("v").alias("v"))
         smaller = with_least(larger, F.min("v")).where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = checkpointed(smaller.unionByName(least).distinct())
+        edges = stored(smaller.unionByName(least).distinct())
     roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
 
