@@ -5,15 +5,19 @@ similarity reaches ``SIMILARITY``. Equal sets are joined first. The n-grams
 with the smallest hashes of each set, its sketch, then tell which sets can have
 a partner: linked sets share most of their sketches, so the rarest of the
 shared n-grams, all but the last few that a link needs anyway, must hold a
-common one. Sets connected by such n-grams form a cluster. Inside a cluster
-the ordered sets are stored in a prefix tree; a search carries the overlap along
-shared beginnings and leaves a branch when what remains of both sides cannot
-reach the similarity any more, or when all of it is known to be linked already.
+common one. Sets connected by such n-grams form a cluster and meet in one tree.
+Where passages chain many sets together, those that hold the same rare n-gram
+meet in a tree of their own instead, so that a set is compared with its
+neighbours and not with the whole chain. The ordered sets of a tree are stored
+by their shared beginnings; a search carries the overlap along them and leaves
+a branch when what remains of both sides cannot reach the similarity any more,
+or when all of it is known to be linked already.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +29,7 @@ from shelfstat.llm.hashing import range_hashes, run_hashes, word_hashes
 from shelfstat.llm.selection import joined, one_of_each, row_key
 from shelfstat.llm.words import text_of
 from shelfstat.operators.components import components
-from shelfstat.session import checkpointed
+from shelfstat.session import stored
 
 SHINGLE = 5
 #: Per cent of the union that two linked sets share.
@@ -33,8 +37,12 @@ SIMILARITY = 75
 #: N-grams in a sketch, and how many of them linked sets have in common at least. Sets up to the size of
 #: a sketch are compared whole; of larger ones, one link in 10^13 has fewer in common.
 SKETCH, COMMON = 64, 20
-#: Sets of a cluster that are searched in one tree, and sets handled in one task.
-TREE_SETS, TASK_SETS = 1000, 4000
+#: Sets, and n-grams in them, that are searched in one tree; larger trees are searched in pairs of parts.
+TREE_SETS, TREE_SHINGLES = 1000, 2_000_000
+#: Sets, and n-grams in them, that one task handles.
+TASK_SETS, TASK_SHINGLES = 4000, 4_000_000
+#: Larger clusters are taken apart, where an n-gram is rare when so few sets hold it.
+CLUSTER_SETS, FEW = 50, 16
 
 
 def shingle_set(words: np.ndarray) -> np.ndarray:
@@ -151,7 +159,7 @@ def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def join_sets(rows: pd.DataFrame) -> pd.DataFrame:
     """Links (a, b) between the sets of each tree in ``rows``."""
     found = []
-    for _, tree in rows.groupby(["cluster", "low", "high"]):
+    for _, tree in rows.groupby(["tree", "low", "high"]):
         nodes = tree["node"].to_numpy()
         groups = linked_groups([shingle_set(w) for w in tree["words"]])
         found.append(pd.DataFrame({"a": nodes, "b": nodes[groups]}))
@@ -164,8 +172,14 @@ def least_common(size: Column) -> Column:
     return F.when(size <= SKETCH, whole).otherwise(COMMON)
 
 
-def find_clusters(sets: DataFrame) -> DataFrame:
-    """(node, component): ``sets`` (node, n_shingles, sketch) that may be linked, by cluster."""
+def parts_of(members: DataFrame) -> DataFrame:
+    """Into how many parts the sets of each tree are divided; ``members`` has tree, node and n_shingles."""
+    load = F.greatest(F.count("node") / TREE_SETS, F.sum("n_shingles") / TREE_SHINGLES)
+    return members.groupBy("tree").agg(F.ceil(load).alias("parts"))
+
+
+def find_trees(sets: DataFrame) -> DataFrame:
+    """(tree, node, n_shingles): where ``sets`` (node, n_shingles, sketch) that may be linked meet."""
     sketched = sets.select("node", "n_shingles", F.explode("sketch").alias("shingle"))
     shared = sketched.groupBy("shingle").count().where("count > 1")
     rare = (
@@ -173,11 +187,37 @@ def find_clusters(sets: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("found"))
         .withColumn("use", F.size("found") - least_common(F.col("n_shingles")) + 1)
         .where("use > 0")
-        .select("node", F.explode(F.slice("found", F.lit(1), F.col("use").cast("int")).getField("shingle")).alias("shingle"))
+        .select("node", F.inline(F.slice("found", F.lit(1), F.col("use").cast("int"))))
+        .select("node", "shingle", (F.col("count") > FEW).alias("common"))
     )
-    rare = checkpointed(rare)
+    rare = stored(rare)
     first = rare.groupBy("shingle").agg(F.min("node").alias("first"))
-    return components(joined(rare, first, ["shingle"]).select("node", "first"))
+    links = stored(joined(rare, first, ["shingle"]).select("node", "first", "common").distinct())
+    sizes = sets.select("node", "n_shingles")
+    columns = ["tree", "node", "n_shingles"]
+    clusters = components(links.select("node", "first")).withColumnRenamed("component", "tree")
+    clusters = stored(clusters.join(sizes, "node").select(columns))
+    counted = stored(joined(clusters, clusters.groupBy("tree").count(), ["tree"]))
+    large = counted.where(F.col("count") > CLUSTER_SETS)
+    if large.isEmpty():
+        return clusters
+    small = counted.where(F.col("count") <= CLUSTER_SETS)
+    return small.select(columns).unionByName(take_apart(links, large.select("node", "n_shingles")))
+
+
+def take_apart(links: DataFrame, sets: DataFrame) -> DataFrame:
+    """``find_trees`` for ``sets`` (node, n_shingles) of large clusters.
+
+    Sets connected by common n-grams stay together. All that share a rare one
+    are linked with the same first set, and meet in its tree where they are not together yet.
+    """
+    inside = stored(links.join(sets, "node"))
+    together = stored(components(inside.where("common").select("node", "first")))
+    near = inside.where("NOT common").join(together, "node", "left").withColumn("place", F.coalesce("component", "node"))
+    apart = near.groupBy("first").agg(F.min("place").alias("low"), F.max("place").alias("high")).where("low != high")
+    # inverted numbers keep these trees apart from those of common n-grams
+    around = joined(near, apart.select("first"), ["first"]).select(F.bitwise_not("first").alias("tree"), "node", "n_shingles")
+    return around.unionByName(together.join(sets, "node").select(F.col("component").alias("tree"), "node", "n_shingles"))
 
 
 def find_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -185,25 +225,27 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     lower = F.translate(text_of(), upper, upper.lower())
     hashed = docs.select(row_key().alias("row"), "doc_id", word_hashes(lower).alias("words"))
-    described = checkpointed(
+    described = stored(
         hashed.mapInPandas(describe, "row long, doc_id long, n_shingles long, digest binary, sketch array<long>")
     )
-    sets = checkpointed(
+    sets = stored(
         described.where("n_shingles > 0").groupBy("digest")
         .agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id"), F.any_value("n_shingles").alias("n_shingles"),
              F.any_value("sketch").alias("sketch"), F.count(F.lit(1)).alias("rows"))
     )
-    clusters = checkpointed(find_clusters(sets).withColumnRenamed("component", "cluster"))
-    parts = clusters.groupBy("cluster").agg(F.ceil(F.count("node") / TREE_SETS).alias("parts"))
-    # sets of a large cluster meet in one tree for each pair of its parts
+    members = stored(find_trees(sets))
+    # sets of a large tree meet in one for each pair of its parts
     part, other = F.pmod(F.xxhash64("node"), F.col("parts")), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    placed = clusters.join(parts, "cluster").select("cluster", "node", part.alias("part"), other.alias("other"))
-    trees = placed.select("cluster", "node", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-    tasks = max(1, -(-trees.count() // TASK_SETS))
-    candidates = hashed.withColumnRenamed("row", "node").join(clusters.select("node"), "node").dropDuplicates(["node"])
+    placed = joined(members, parts_of(members), ["tree"]).select("*", part.alias("part"), other.alias("other"))
+    trees = placed.select(
+        "tree", "node", "n_shingles", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")
+    )
+    total = trees.agg(F.count("node") / TASK_SETS, F.sum("n_shingles") / TASK_SHINGLES).first()
+    tasks = max(1, *(math.ceil(load or 0) for load in total))
+    candidates = hashed.withColumnRenamed("row", "node").join(members.select("node").distinct(), "node").dropDuplicates(["node"])
     links = (
-        candidates.select("node", "words").join(trees, "node")
-        .withColumn("task", F.pmod(F.xxhash64("cluster", "low", "high"), F.lit(tasks)))
+        candidates.select("node", "words").join(trees.drop("n_shingles"), "node")
+        .withColumn("task", F.pmod(F.xxhash64("tree", "low", "high"), F.lit(tasks)))
         .groupBy("task").applyInPandas(join_sets, "a long, b long")
     )
     grouped = sets.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -3,6 +3,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 from rows import documents, odd_texts
 
 from shelfstat.llm import similarity_join
@@ -50,9 +51,23 @@ def test_components_match_all_pairs(spark):
 def test_large_clusters_are_split_without_losing_links(spark, monkeypatch):
     monkeypatch.setattr(similarity_join, "TREE_SETS", 4)
     monkeypatch.setattr(similarity_join, "TASK_SETS", 10)
+    monkeypatch.setattr(similarity_join, "CLUSTER_SETS", 4)
+    monkeypatch.setattr(similarity_join, "FEW", 3)
     test_components_match_all_pairs(spark)
 
 
+def test_chained_texts_meet_their_neighbours_only(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "CLUSTER_SETS", 3)
+    passages = [" ".join(f"p{i}w{j}" for j in range(20)) for i in range(3001)]
+    docs = documents(spark, [f"{a} {b}" for a, b in zip(passages, passages[1:])])
+    described = docs.select("doc_id", similarity_join.word_hashes(F.col("text")).alias("words"), F.col("doc_id").alias("row"))
+    sets = described.mapInPandas(similarity_join.describe, "row long, doc_id long, n_shingles long, digest binary, sketch array<long>")
+    trees = similarity_join.find_trees(sets.withColumnRenamed("row", "node")).groupBy("tree").agg(F.collect_list("node")).collect()
+    assert len(trees) <= 3000 and all(max(nodes) - min(nodes) <= 2 and len(nodes) <= 3 for _, nodes in trees)
+    found = similarity_join.near_duplicates(docs)
+    assert found.where("doc_id = component_id").count() == 3000
+
+
 def test_tree_matches_all_pairs():
     r = random.Random(12)
     for _ in range(150):
