@@ -446,3 +446,11 @@ def operating_revenue_change_by_state(spark: SparkSession, input_dir: str) -> Da
 
 def combine_measure_releases(spark: SparkSession, input_dir: str) -> DataFrame:
     return RJ.combine_measure_releases(Inputs(spark, input_dir), later_inputs(spark, input_dir))
+
+
+def report_changes_between_releases(
+    spark: SparkSession, input_dir: str, target: str | None = None, output: str | None = None
+) -> DataFrame:
+    root = target or work_path(spark, "reported_releases", __version__, folder_key(input_dir))
+    out = output or work_path(spark, "report_changes", __version__, folder_key(input_dir))
+    return RJ.report_changes_between_releases(spark, input_dir, root, out)

@@ -1,6 +1,6 @@
 """Two releases of the statistics: stored together, compared and combined, against plain dictionaries."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import duckdb
 import pytest
@@ -153,3 +153,19 @@ def test_every_library_is_in_one_joint_group(spark, odd_dir):
     for row in rows:
         own = [sum(tables["operating_revenues"][k,].values()) for k in revenue[row.group_id]]
         assert row.total_operating_revenue == (sum(own) if own else None)
+
+
+def test_report_changes_are_those_of_whole_rows(spark, odd_dir, tmp_path):
+    root, output = str(tmp_path / "releases"), str(tmp_path / "changes")
+    found = {r.report: tuple(r)[1:] for r in jobs.report_changes_between_releases(spark, odd_dir, root, output).collect()}
+    assert len(found) == 15 and all(a + new - gone == b for a, b, new, gone in found.values())
+    earlier, later = RJ.reporting_releases(spark, odd_dir)
+    for name in ("staff_and_pay", "schools_with_state_population", "library_addresses", "low_librarian_share"):
+        report = next(fn for title, fn, _ in RJ.MENU.values() if title == name)
+        before, after = (Counter(tuple(r) for r in report(t).collect()) for t in (earlier, later))
+        added, withdrawn = after - before, before - after
+        assert found[name] == (before.total(), after.total(), added.total(), withdrawn.total()), name
+        rows = [tuple(r) for r in store.read_stored(spark, output, name).collect()]
+        assert Counter({r[:-2]: r[-1] for r in rows if r[-2] == "added"}) == added
+        assert Counter({r[:-2]: r[-1] for r in rows if r[-2] == "withdrawn"}) == withdrawn
+    assert found["staff_and_pay"][2] > 0 and found["library_addresses"][2:] == (0, 0)
