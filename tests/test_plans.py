@@ -5,7 +5,10 @@ import pytest
 from inputs import library, make_tables
 
 from shelfstat import jobs
+from shelfstat.plans import profiles
 from shelfstat.plans.reports import with_measure
+from shelfstat.plans.tables import loaded
+from shelfstat.schema import MEASURES
 
 
 def plan(df) -> str:
@@ -73,3 +76,10 @@ def test_hot_measure_key_is_split(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
+
+
+def test_library_profile_sums_measures_before_joining_them(spark, sf001):
+    plan = profiles.library_profile(loaded(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
+    result = plan.splitlines()[0]
+    assert "total_capital_revenue" in result
+    assert not any(part in result for part in MEASURES["capital_revenues"][1])
