@@ -136,3 +136,16 @@ def test_loaders_store_what_they_reject(spark, odd_dir, tmp_path, job, table, re
     kept_out = store.read_stored(spark, str(tmp_path), table)
     assert kept_out.columns == ["reason", "row"]
     assert want > 0 and kept_out.where(kept_out.reason == reason).count() > 0
+
+
+def test_rows_of_conflicting_keys_are_found_without_shuffling_the_input(spark, odd_dir, tmp_path):
+    load = loaded(spark, odd_dir).load("libraries")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # less than the aggregated libraries take, more than their few conflicting keys
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    try:
+        with J.aggregated_once(spark, [load], str(tmp_path)):
+            plan = load.quarantine._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
