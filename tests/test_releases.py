@@ -169,3 +169,14 @@ def test_report_changes_are_those_of_whole_rows(spark, odd_dir, tmp_path):
         assert Counter({r[:-2]: r[-1] for r in rows if r[-2] == "added"}) == added
         assert Counter({r[:-2]: r[-1] for r in rows if r[-2] == "withdrawn"}) == withdrawn
     assert found["staff_and_pay"][2] > 0 and found["library_addresses"][2:] == (0, 0)
+
+
+def test_tables_that_are_not_released_again_are_stored_once(spark, odd_dir, tmp_path):
+    before, after = RJ.store_both(spark, odd_dir, str(tmp_path), ["states", "staff_members_counts"])
+    assert before["states"].inputFiles() == after["states"].inputFiles()
+    assert before["staff_members_counts"].inputFiles() != after["staff_members_counts"].inputFiles()
+
+
+def test_results_are_compared_without_putting_them_in_order(spark):
+    result = spark.range(5).orderBy("id")
+    assert "Sort" not in RJ.row_changes(result, result)._jdf.queryExecution().optimizedPlan().toString()
