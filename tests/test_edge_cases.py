@@ -232,3 +232,15 @@ def test_low_librarian_share_with_the_largest_numbers(spark):
         staff_members_counts=[(1, 1.0, most), (2, 2e15, 1e17)],
     )
     assert [r[0] for r in R.low_librarian_share(t).collect()] == [1]
+
+
+def test_measure_keys_are_counted_without_sorting_or_joining(spark):
+    libraries = [library("A", staff=1), library("B", staff=1), library("C", staff=9), library("D")]
+    t = make_tables(spark, libraries=libraries, staff_members_counts=[(1, 1.0, 1.0), (2, 1.0, 1.0)])
+    narrow = t.libraries.select("staff_members_count_id")
+    reports = [P.libraries_missing_measures(t)]
+    for df in [narrow, *reports]:
+        plan = df._jdf.queryExecution().sparkPlan().toString()
+        assert "Sort" not in plan and "Join" not in plan
+    (missing,) = map(rows, reports)
+    assert len(missing) == 6 and ("staff_members_count_id", 1, 1, 2) in map(tuple, missing)
