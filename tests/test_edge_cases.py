@@ -238,10 +238,11 @@ def test_measure_keys_are_counted_without_sorting_or_joining(spark):
     libraries = [library("A", staff=1), library("B", staff=1), library("C", staff=9), library("D")]
     t = make_tables(spark, libraries=libraries, staff_members_counts=[(1, 1.0, 1.0), (2, 1.0, 1.0)])
     narrow = t.libraries.select("staff_members_count_id")
-    reports = [P.libraries_missing_measures(t), P.unreferenced_measure_rows(t)]
+    reports = [P.libraries_missing_measures(t), P.unreferenced_measure_rows(t), P.shared_measure_rows(t)]
     for df in [narrow, *reports]:
         plan = df._jdf.queryExecution().sparkPlan().toString()
         assert "Sort" not in plan and "Join" not in plan
-    missing, unreferenced = map(rows, reports)
+    missing, unreferenced, shared = map(rows, reports)
     assert len(missing) == 6 and ("staff_members_count_id", 1, 1, 2) in map(tuple, missing)
     assert [tuple(r) for r in unreferenced] == [("staff_members_counts", 2)]
+    assert [tuple(r) for r in shared] == [("staff_members_counts", 1, 2)]
