@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstat.operators.relational import top_k_per_group
-from shelfstat.session import checkpointed
+from shelfstat.session import checkpointed, stored
 
 #: Points of a tile, about; points that the tiles are planned from, at most.
 TILE_POINTS, SAMPLE = 50_000, 500_000
@@ -116,6 +116,50 @@ class Tiles:
                 todo += [(below, rows[under]), (above, rows[~under])]
         return found
 
+    def within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(row of ``points``, tile) of all tiles that a point's squared radius reaches into, its own included."""
+        reach = np.sqrt(radius) * (1 + 1e-9)
+        rows, tiles, todo = [], [], [(0, np.arange(len(points)))]
+        while todo:
+            node, some = todo.pop()
+            side, cut, below, above = self.nodes[node]
+            if side < 0:
+                some = some[box_distance(points[some], self.low[below], self.high[below]) <= radius[some]]
+                rows.append(some)
+                tiles.append(np.full(len(some), below))
+            elif len(some):
+                todo.append((below, some[points[some, side] - reach[some] <= cut]))
+                todo.append((above, some[points[some, side] + reach[some] >= cut]))
+        return np.concatenate(rows), np.concatenate(tiles)
+
+
+class Names:
+    """The names at each point, one after another."""
+
+    def __init__(self, names: pd.Series):
+        self.sizes = names.str.len().to_numpy()
+        self.starts, self.all = np.cumsum(self.sizes) - self.sizes, np.concatenate(names.to_numpy())
+
+    def first(self, row: np.ndarray, point: np.ndarray, distance: np.ndarray, wanted: int, count: int) -> tuple[np.ndarray, ...]:
+        """The first ``count`` names of each wanted row by distance: where each row's begin and end, distances, names."""
+
+        def kept(row: np.ndarray) -> np.ndarray:
+            return np.arange(len(row)) - np.searchsorted(row, row) < count
+
+        order = np.lexsort((distance, row))
+        order = order[kept(row[order])]
+        row, point, distance = row[order], point[order], distance[order]
+        sizes = self.sizes[point]
+        row, distance = np.repeat(row, sizes), np.repeat(distance, sizes)
+        name = np.repeat(self.starts[point] - np.cumsum(sizes) + sizes, sizes) + np.arange(len(row))
+        some = kept(row)
+        return np.searchsorted(row[some], np.arange(wanted + 1)), distance[some], self.all[name[some]]
+
+
+def cut_up(values: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    """The stretches of ``values`` between each bound and the next."""
+    return [values[start:end] for start, end in zip(bounds.tolist(), bounds[1:].tolist())]
+
 
 def nearest_rows(rows: DataFrame, name: str, sides: Sequence[str], k: int, tile_points: int = TILE_POINTS) -> DataFrame:
     """The ``k`` nearest other rows of every row, by straight distance.
@@ -126,68 +170,58 @@ def nearest_rows(rows: DataFrame, name: str, sides: Sequence[str], k: int, tile_
     order. Rows at one place are searched for once, however many they are.
     """
     sides = list(sides)
+    rows = stored(rows.select(name, *sides))
     some = top_k_per_group(rows.select(name, *sides), sides, [F.col(name)], k + 1)
     places = checkpointed(some.groupBy(*sides).agg(F.collect_list(name).alias("names")))
     count = places.count()
     sample = places.select(*sides).sample(min(1.0, SAMPLE / max(count, 1)), 1).toPandas().to_numpy(float)
     tiles = Tiles(sample.reshape(-1, len(sides)), max(1, -(-count // tile_points)))
-    low, high = tiles.low, tiles.high
-
-    def entries(row: np.ndarray, point: np.ndarray, distance: np.ndarray, names: np.ndarray, wanted: int) -> list[list[dict]]:
-        """The first names by distance of each wanted row."""
-        order = np.lexsort((distance, row))
-        bounds = np.searchsorted(row[order], np.arange(wanted + 1))
-        found = []
-        for start, end in zip(bounds.tolist(), bounds[1:].tolist()):
-            near: list[dict] = []
-            for i in order[start : min(end, start + k + 1)].tolist():
-                near += [{"distance": float(distance[i]), "name": n} for n in names[point[i]]]
-            found.append(near[: k + 1])
-        return found
-
     def tile_of(frames):
         for frame in frames:
             yield frame.assign(tile=tiles.find(frame[sides].to_numpy()))
 
     side_fields = ", ".join(f"`{s}` double" for s in sides)
-    found_field = "found array<struct<distance: double, name: string>>"
+    found_fields = "distance array<double>, name array<string>"
 
     def search(frame: pd.DataFrame) -> pd.DataFrame:
         """Neighbours within the tile, and the other tiles that nearer ones may lie in."""
-        points, names, tile = frame[sides].to_numpy(), frame["names"].to_numpy(), frame["tile"].iloc[0]
+        points, names, tile = frame[sides].to_numpy(), Names(frame["names"]), frame["tile"].iloc[0]
         tree, parts = PointTree(points, max(LEAF, 2 * k + 2)), []
         radius = tree.first_radius(min(k + 1, len(points)))
         for at in range(0, len(points), AT_ONCE):
             some = slice(at, at + AT_ONCE)
             here = points[some]
-            found = entries(*tree.within(here, radius[some]), names, len(here))
-            reach = np.array([f[-1]["distance"] if len(f) > k else np.inf for f in found])
-            inner = np.minimum(here - low[tile], high[tile] - here).min(axis=1) ** 2 > reach
-            others = [np.empty(0, np.int64)] * len(here)
-            for i in np.flatnonzero(~inner).tolist():
-                near = np.flatnonzero(box_distance(here[i], low, high) <= reach[i])
-                others[i] = near[near != tile]
-            parts.append(frame.iloc[some][sides].assign(found=found, reach=reach, others=others))
+            bounds, distance, found = names.first(*tree.within(here, radius[some]), len(here), k + 1)
+            reach = np.full(len(here), np.inf)
+            full = np.diff(bounds) > k
+            reach[full] = distance[bounds[1:][full] - 1]
+            row, other = tiles.within(here, reach)
+            row, other = row[other != tile], other[other != tile]
+            others = cut_up(other[np.argsort(row)], np.searchsorted(np.sort(row), np.arange(len(here) + 1)))
+            parts.append(frame.iloc[some][sides].assign(
+                distance=cut_up(distance, bounds), name=cut_up(found, bounds), reach=reach, others=others
+            ))
         return pd.concat(parts)
 
     def search_others(key: tuple, frame: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         if frame.empty or asking.empty:
-            return asking[sides].iloc[:0].assign(found=pd.Series(dtype=object))
-        tree, names, parts = PointTree(frame[sides].to_numpy()), frame["names"].to_numpy(), []
+            return asking[sides].iloc[:0].assign(distance=pd.Series(dtype=object), name=pd.Series(dtype=object))
+        tree, names, parts = PointTree(frame[sides].to_numpy()), Names(frame["names"]), []
         for at in range(0, len(asking), AT_ONCE):
             some = asking.iloc[at : at + AT_ONCE]
-            radius = some["reach"].to_numpy()
-            if np.isinf(radius).any():  # fewer points than asked for in its own tile
-                radius = np.where(np.isinf(radius), np.finfo(float).max, radius)
-            parts.append(some[sides].assign(found=entries(*tree.within(some[sides].to_numpy(), radius), names, len(some))))
+            # without bounds where its own tile has fewer points than asked for
+            radius = np.minimum(some["reach"].to_numpy(), np.finfo(float).max)
+            bounds, distance, found = names.first(*tree.within(some[sides].to_numpy(), radius), len(some), k + 1)
+            parts.append(some[sides].assign(distance=cut_up(distance, bounds), name=cut_up(found, bounds)))
         return pd.concat(parts)
 
     tiled = places.mapInPandas(tile_of, f"{side_fields}, names array<string>, tile long")
-    near = checkpointed(tiled.groupBy("tile").applyInPandas(search, f"{side_fields}, {found_field}, reach double, others array<long>"))
+    near = checkpointed(tiled.groupBy("tile").applyInPandas(search, f"{side_fields}, {found_fields}, reach double, others array<long>"))
     asking = near.select(*sides, "reach", F.explode("others").alias("tile"))
-    further = tiled.groupBy("tile").cogroup(asking.groupBy("tile")).applyInPandas(search_others, f"{side_fields}, {found_field}")
+    further = tiled.groupBy("tile").cogroup(asking.groupBy("tile")).applyInPandas(search_others, f"{side_fields}, {found_fields}")
     merged = (
-        near.select(*sides, "found").unionByName(further)
+        near.select(*sides, "distance", "name").unionByName(further)
+        .select(*sides, F.arrays_zip("distance", "name").alias("found"))
         .groupBy(*sides).agg(F.slice(F.array_sort(F.flatten(F.collect_list("found"))), 1, k + 1).alias("found"))
     )
     others = F.slice(F.filter("found", lambda x: x["name"] != F.col(name)), 1, k)

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from shelfstat.operators.neighbours import PointTree, Tiles, nearest_rows
+from shelfstat.operators.neighbours import PointTree, Tiles, box_distance, nearest_rows
 
 
 def test_tree_finds_all_points_within_a_radius():
@@ -50,3 +50,26 @@ def test_few_rows_and_none(spark):
     assert nearest_rows(spark.createDataFrame([], schema), "id", ["x", "y"], 2).count() == 0
     one, other = nearest_rows(spark.createDataFrame([("a", 0.0, 0.0), ("b", 3.0, 4.0)], schema), "id", ["x", "y"], 2).collect()
     assert len(one.found) == len(other.found) == 1 and one.found[0].distance == 5
+
+
+def test_a_radius_reaches_the_same_tiles_as_all_boxes_compared():
+    r = np.random.default_rng(8)
+    tiles = Tiles(r.normal(size=(600, 3)), 13)
+    points, radius = r.normal(size=(200, 3)), r.uniform(0, 1, 200) ** 2
+    radius[:3] = np.inf, 0, 100
+    row, tile = tiles.within(points, radius)
+    wanted = {(i, j) for i in range(200) for j in np.flatnonzero(box_distance(points[i], tiles.low, tiles.high) <= radius[i]).tolist()}
+    assert len(row) == len(wanted) and set(zip(row.tolist(), tile.tolist())) == wanted
+
+
+def test_rows_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(frames):
+        for frame in frames:
+            computed.add(len(frame))
+            yield frame
+
+    rows = spark.range(30).selectExpr("string(id) AS id", "double(id) AS x").mapInPandas(count, "id string, x double")
+    assert nearest_rows(rows, "id", ["x"], 1).count() == 30
+    assert computed.value == 30
