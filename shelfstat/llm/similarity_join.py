@@ -8,10 +8,10 @@ shared n-grams, all but the last few that a link needs anyway, must hold a
 common one. Sets connected by such n-grams form a cluster and meet in one tree.
 Where passages chain many sets together, those that hold the same rare n-gram
 meet in a tree of their own instead, so that a set is compared with its
-neighbours and not with the whole chain. The ordered sets of a tree are stored
-by their shared beginnings; a search carries the overlap along them and leaves
-a branch when what remains of both sides cannot reach the similarity any more,
-or when all of it is known to be linked already.
+neighbours and not with the whole chain. Sets that share too little with all
+others of a tree leave it first. The ordered rest is stored by shared
+beginnings; a search carries the overlap along them, and sets whose group is
+known are left out of the next ones.
 """
 
 from __future__ import annotations
@@ -41,6 +41,8 @@ SKETCH, COMMON = 64, 20
 TREE_SETS, TREE_SHINGLES = 1000, 2_000_000
 #: Sets, and n-grams in them, that one task handles.
 TASK_SETS, TASK_SHINGLES = 4000, 4_000_000
+#: Sets with a candidate whose keys are sent to every task that reads texts; more are joined by a shuffle of all texts.
+SENT_KEYS = 4_000_000
 #: Larger clusters are taken apart, where an n-gram is rare when so few sets hold it.
 CLUSTER_SETS, FEW = 50, 16
 
@@ -53,92 +55,81 @@ def shingle_set(words: np.ndarray) -> np.ndarray:
     return np.unique(run_hashes(words, SHINGLE))
 
 
-def similar(common: float, a: float, b: float) -> bool:
+def similar(common, a, b):
+    """Whether sets of ``a`` and ``b`` elements are linked that have ``common`` ones; numbers or arrays."""
     return 100 * common >= SIMILARITY * (a + b - common)
 
 
 class PrefixTree:
-    """Ordered sets by their shared beginnings, with groups of linked sets."""
-
-    class Node:
-        __slots__ = ("label", "children", "member", "least", "most", "group")
-
-        def __init__(self, label: np.ndarray, member: int | None, group: int | None):
-            self.label, self.member, self.group = label, member, group
-            self.children: dict[int, PrefixTree.Node] = {}
-            self.least = self.most = len(label)  # elements from here on in the sets below
-
-    def __init__(self) -> None:
-        self.root = self.Node(np.empty(0, np.uint64), None, None)
-        self.parents: list[int] = []
-
-    def group_of(self, member: int) -> int:
-        while self.parents[member] != member:
-            self.parents[member] = member = self.parents[self.parents[member]]
-        return member
-
-    def link(self, a: int, b: int) -> None:
-        a, b = self.group_of(a), self.group_of(b)
-        self.parents[max(a, b)] = min(a, b)
-
-    def add(self, elements: np.ndarray) -> None:
-        """Links a new set to the groups of all sets similar to it, then stores it."""
-        number = len(self.parents)
-        self.parents.append(number)
-        self._search(number, elements)
-        self._insert(number, elements)
-
-    def _search(self, number: int, elements: np.ndarray) -> None:
-        size = len(elements)
-        branches = [(child, 0, 0, 0) for child in self.root.children.values()]
-        while branches:
-            node, at, depth, common = branches.pop()
-            if node.group is not None and self.group_of(node.group) == self.group_of(number):
-                continue
-            rest = min(max(size - at, node.least), node.most)
-            if not similar(common + min(size - at, rest), size, depth + rest):
-                continue
-            places = np.searchsorted(elements, node.label)
-            common += int((elements[np.minimum(places, size - 1)] == node.label).sum())
-            depth += len(node.label)
-            if node.member is not None and similar(common, size, depth):
-                self.link(node.member, number)
-            at = int(np.searchsorted(elements, node.label[-1], "right"))
-            branches += [(child, at, depth, common) for child in node.children.values()]
-
-    def _insert(self, number: int, elements: np.ndarray) -> None:
-        node, rest = self.root, elements
-        while len(rest):
-            child = node.children.get(int(rest[0]))
-            if child is None:
-                node.children[int(rest[0])] = self.Node(rest, number, number)
-                return
-            size = min(len(child.label), len(rest))
-            differ = np.flatnonzero(child.label[:size] != rest[:size])
+    """Ordered sets of small numbers by their shared beginnings, which are stored once.
+
+    A walk through the tree enters and leaves elements on its way from each set to
+    the next. Those of them that another set holds add up to its overlap with each set.
+    """
+
+    def __init__(self, sets: list[np.ndarray], members: np.ndarray):
+        self.members = np.array(sorted(members, key=lambda i: sets[i].astype(">u4").tobytes()), int)
+        path, entered, left = np.empty(0, int), [], []
+        for i in self.members:
+            size = min(len(path), len(sets[i]))
+            differ = np.flatnonzero(path[:size] != sets[i][:size])
             same = int(differ[0]) if len(differ) else size
-            if same < len(child.label):  # the branch parts inside this label
-                upper = self.Node(child.label[:same], None, child.group)
-                upper.least, upper.most = child.least, child.most
-                child.label, child.least, child.most = child.label[same:], child.least - same, child.most - same
-                upper.children[int(child.label[0])] = child
-                node.children[int(rest[0])] = child = upper
-            child.least, child.most = min(child.least, len(rest)), max(child.most, len(rest))
-            if child.group is not None and self.group_of(child.group) != self.group_of(number):
-                child.group = None
-            node, rest = child, rest[same:]
-        node.member = number
+            left.append(path[same:])
+            entered.append(sets[i][same:])
+            path = sets[i]
+        self.steps = [(np.concatenate(part), np.cumsum([len(p) for p in part])) for part in (entered, left)]
+
+    def common(self, held: np.ndarray) -> np.ndarray:
+        """How many elements each of ``members`` shares with a set; ``held`` tells for every number whether it has it."""
+        entered, left = (np.concatenate([[0], np.cumsum(held[e], dtype=np.int32)])[ends] for e, ends in self.steps)
+        return entered - left
+
+
+def shared_elements(sets: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Positions of the sets that may be linked with another, and their elements that others hold, numbered from 0.
+
+    A set that shares too few elements with all others together is linked with none of them.
+    """
+    sizes = np.array([len(s) for s in sets])
+    members = np.flatnonzero(sizes)
+    while len(members):
+        _, numbers, holders = np.unique(np.concatenate([sets[i] for i in members]), return_inverse=True, return_counts=True)
+        shared = [n[holders[n] > 1] for n in np.split(numbers, np.cumsum(sizes[members])[:-1])]
+        found = np.array([len(s) for s in shared])
+        able = similar(found, sizes[members], found)
+        if able.mean() > 0.9:  # the few others are searched too, as each turn may find one more
+            return members, shared
+        members = members[able]
+    return members, []
 
 
 def linked_groups(sets: list[np.ndarray]) -> list[int]:
     """For each set, the position of one set that all sets linked with it share."""
-    tree = PrefixTree()
-    order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
-    for i in order:
-        tree.add(sets[i])
-    found = [0] * len(sets)
-    for number, i in enumerate(order):
-        found[i] = order[tree.group_of(number)]
-    return found
+    groups = np.arange(len(sets))
+    members, shared = shared_elements(sets)
+    if not len(members):
+        return groups.tolist()
+    sizes = np.array([len(sets[i]) for i in members])
+    held = np.zeros(1 + max(int(s.max(initial=0)) for s in shared), bool)
+    free = np.ones(len(members), bool)  # not in a group yet
+    tree = PrefixTree(shared, np.arange(len(members)))
+    for first in range(len(members)):
+        reached = [first] if free[first] else []
+        free[reached] = False
+        while reached:
+            at = reached.pop()
+            if 2 * free[tree.members].sum() < len(tree.members):
+                if not free.any():
+                    break
+                tree = PrefixTree(shared, np.flatnonzero(free))
+            held[shared[at]] = True
+            near = tree.members[similar(tree.common(held), sizes[at], sizes[tree.members])]
+            held[shared[at]] = False
+            near = near[free[near]]
+            free[near] = False
+            groups[members[near]] = members[first]
+            reached += near.tolist()
+    return groups.tolist()
 
 
 def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -178,6 +169,12 @@ def parts_of(members: DataFrame) -> DataFrame:
     return members.groupBy("tree").agg(F.ceil(load).alias("parts"))
 
 
+def fewest(links: DataFrame) -> DataFrame:
+    """``links`` (node, first) of sets to a few others each, by fewer rows that connect the same sets."""
+    found = links.groupBy("node").agg(F.min("first").alias("least"), F.collect_set("first").alias("firsts"))
+    return found.select(F.explode(F.array_union("firsts", F.array("node"))).alias("node"), "least").where("node != least").distinct()
+
+
 def find_trees(sets: DataFrame) -> DataFrame:
     """(tree, node, n_shingles): where ``sets`` (node, n_shingles, sketch) that may be linked meet."""
     sketched = sets.select("node", "n_shingles", F.explode("sketch").alias("shingle"))
@@ -195,7 +192,7 @@ def find_trees(sets: DataFrame) -> DataFrame:
     links = stored(joined(rare, first, ["shingle"]).select("node", "first", "common").distinct())
     sizes = sets.select("node", "n_shingles")
     columns = ["tree", "node", "n_shingles"]
-    clusters = components(links.select("node", "first")).withColumnRenamed("component", "tree")
+    clusters = components(fewest(links)).withColumnRenamed("component", "tree")
     clusters = stored(clusters.join(sizes, "node").select(columns))
     counted = stored(joined(clusters, clusters.groupBy("tree").count(), ["tree"]))
     large = counted.where(F.col("count") > CLUSTER_SETS)
@@ -212,7 +209,7 @@ def take_apart(links: DataFrame, sets: DataFrame) -> DataFrame:
     are linked with the same first set, and meet in its tree where they are not together yet.
     """
     inside = stored(links.join(sets, "node"))
-    together = stored(components(inside.where("common").select("node", "first")))
+    together = stored(components(fewest(inside.where("common"))))
     near = inside.where("NOT common").join(together, "node", "left").withColumn("place", F.coalesce("component", "node"))
     apart = near.groupBy("first").agg(F.min("place").alias("low"), F.max("place").alias("high")).where("low != high")
     # inverted numbers keep these trees apart from those of common n-grams
@@ -220,13 +217,23 @@ def take_apart(links: DataFrame, sets: DataFrame) -> DataFrame:
     return around.unionByName(together.join(sets, "node").select(F.col("component").alias("tree"), "node", "n_shingles"))
 
 
+def words_by_row(docs: DataFrame) -> DataFrame:
+    """``docs`` (row, text and others) with hashes of the words, A-Z in lower case, instead of the text."""
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return docs.withColumn("words", word_hashes(F.translate(text_of(), upper, upper.lower()))).drop("text")
+
+
+def with_rows(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``docs`` (row, text) of the keys in ``nodes`` (node), each once."""
+    few = nodes.count() <= SENT_KEYS
+    return docs.join(F.broadcast(nodes) if few else nodes, docs["row"] == nodes["node"]).select("node", "text").dropDuplicates(["node"])
+
+
 def find_near_duplicates(docs: DataFrame) -> DataFrame:
     """``near_duplicates`` with each row's key in ``row``, and its component's number and rows in ``group`` and ``size``."""
-    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    lower = F.translate(text_of(), upper, upper.lower())
-    hashed = docs.select(row_key().alias("row"), "doc_id", word_hashes(lower).alias("words"))
+    texts = docs.select(row_key().alias("row"), "doc_id", "text")
     described = stored(
-        hashed.mapInPandas(describe, "row long, doc_id long, n_shingles long, digest binary, sketch array<long>")
+        words_by_row(texts).mapInPandas(describe, "row long, doc_id long, n_shingles long, digest binary, sketch array<long>")
     )
     sets = stored(
         described.where("n_shingles > 0").groupBy("digest")
@@ -242,9 +249,9 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     )
     total = trees.agg(F.count("node") / TASK_SETS, F.sum("n_shingles") / TASK_SHINGLES).first()
     tasks = max(1, *(math.ceil(load or 0) for load in total))
-    candidates = hashed.withColumnRenamed("row", "node").join(members.select("node").distinct(), "node").dropDuplicates(["node"])
+    candidates = words_by_row(with_rows(texts, stored(members.select("node").distinct())))
     links = (
-        candidates.select("node", "words").join(trees.drop("n_shingles"), "node")
+        candidates.join(trees.drop("n_shingles"), "node")
         .withColumn("task", F.pmod(F.xxhash64("tree", "low", "high"), F.lit(tasks)))
         .groupBy("task").applyInPandas(join_sets, "a long, b long")
     )

@@ -88,3 +88,25 @@ def test_components_of_a_long_chain(spark):
 
 def test_empty_table(spark):
     assert similarity_join.near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_texts_around_a_common_passage_are_searched_quickly():
+    r = np.random.default_rng(13)
+    passage = r.integers(0, 1 << 62, 70, np.uint64)
+    sets = [np.unique(np.concatenate([passage, r.integers(0, 1 << 62, 90, np.uint64)])) for _ in range(3000)]
+    assert [len(found) for found in similarity_join.shared_elements(sets)] == [0, 0]
+    assert similarity_join.linked_groups(sets) == list(range(3000))
+
+
+def test_links_of_near_copies_are_few(spark):
+    links = spark.createDataFrame([(i, j) for i in range(40, 140) for j in range(40)], "node long, first long")
+    rows = similarity_join.fewest(links).collect()
+    assert len(rows) == 139 and {r.least for r in rows} == {0}
+
+
+def test_texts_are_found_whether_their_keys_are_sent_or_not(spark, monkeypatch):
+    docs = spark.createDataFrame([(i % 90, f"t{i % 90}") for i in range(100)], "row long, text string")
+    nodes = spark.range(3, 10).withColumnRenamed("id", "node")
+    for most in (7, 6):
+        monkeypatch.setattr(similarity_join, "SENT_KEYS", most)
+        assert sorted(similarity_join.with_rows(docs, nodes).collect()) == [(i, f"t{i}") for i in range(3, 10)]
