@@ -12,6 +12,7 @@ its language that the model has not seen.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfstat.llm.selection import row_key, without
 from shelfstat.llm.words import text_of
-from shelfstat.session import checkpointed
+from shelfstat.session import checkpointed, stored
 
 #: An n-gram is four UTF-16 units of 16 bits, which fill one long.
 ORDER, UNIT = 4, 16
@@ -80,24 +81,28 @@ def probabilities(grams: DataFrame) -> DataFrame:
     in them. Every order takes a discount from its counts (one for counts of 1,
     2, and more) and passes what that frees to the next shorter order.
     """
-    found = grams.select("lang", "gram", F.lit(1.0 / (1 << UNIT)).alias("p"))
-    counts = {ORDER: grams.where("n > 0").select("lang", F.col("gram").alias("g"), F.col("n").alias("c"))}
+    orders = [grams.where("n > 0").select(F.lit(ORDER).alias("order"), "lang", F.col("gram").alias("g"), F.col("n").alias("c"))]
     for order in range(ORDER - 1, 0, -1):
-        longer = counts[order + 1]
-        counts[order] = longer.groupBy("lang", ending(F.col("g"), order).alias("g")).agg(F.count(F.lit(1)).alias("c"))
+        shorter = orders[-1].groupBy("lang", ending(F.col("g"), order).alias("g")).agg(F.count(F.lit(1)).alias("c"))
+        orders.append(shorter.select(F.lit(order).alias("order"), "lang", "g", "c"))
+    # the orders are written together and read from there, as each would be counted again wherever it is joined
+    seen = stored(reduce(DataFrame.unionByName, orders))
+    n1, n2, n3, n4 = (F.count_if(F.col("c") == i) for i in (1, 2, 3, 4))
+    part = n1 / F.greatest(n1 + 2 * n2, F.lit(1))
+    # few or odd counts, as in tiny corpora, keep the discounts within their bounds
+    discounts = seen.groupBy("order", "lang").agg(*[
+        F.least(F.lit(float(i)), F.greatest(F.lit(0.1), i - (i + 1) * part * above / F.greatest(count, F.lit(1)))).alias(f"d{i}")
+        for i, count, above in ((1, n1, n2), (2, n2, n3), (3, n3, n4))
+    ])
+    discount = F.when(F.col("c") == 1, F.col("d1")).when(F.col("c") == 2, F.col("d2")).otherwise(F.col("d3"))
+    all_cut = stored(seen.join(discounts, ["order", "lang"]).select("order", "lang", "g", "c", discount.alias("d")))
+    all_contexts = stored(
+        all_cut.groupBy("order", "lang", F.shiftrightunsigned("g", UNIT).alias("context"))
+        .agg(F.sum("c").alias("total"), F.sum("d").alias("freed"))
+    )
+    found = grams.select("lang", "gram", F.lit(1.0 / (1 << UNIT)).alias("p"))
     for order in range(1, ORDER + 1):
-        seen = counts[order]
-        n1, n2, n3, n4 = (F.count_if(F.col("c") == i) for i in (1, 2, 3, 4))
-        part = n1 / F.greatest(n1 + 2 * n2, F.lit(1))
-        # few or odd counts, as in tiny corpora, keep the discounts within their bounds
-        discounts = seen.groupBy("lang").agg(*[
-            F.least(F.lit(float(i)), F.greatest(F.lit(0.1), i - (i + 1) * part * above / F.greatest(count, F.lit(1)))).alias(f"d{i}")
-            for i, count, above in ((1, n1, n2), (2, n2, n3), (3, n3, n4))
-        ])
-        discount = F.when(F.col("c") == 1, F.col("d1")).when(F.col("c") == 2, F.col("d2")).otherwise(F.col("d3"))
-        cut = seen.join(discounts, "lang").select("lang", "g", "c", discount.alias("d"))
-        context = F.shiftrightunsigned("g", UNIT)
-        contexts = cut.groupBy("lang", context.alias("context")).agg(F.sum("c").alias("total"), F.sum("d").alias("freed"))
+        cut, contexts = (t.where(F.col("order") == order).drop("order") for t in (all_cut, all_contexts))
         found = (
             found.withColumns({"g": ending(F.col("gram"), order), "context": F.shiftrightunsigned(ending(F.col("gram"), order), UNIT)})
             .join(contexts, ["lang", "context"], "left")

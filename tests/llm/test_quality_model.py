@@ -48,6 +48,13 @@ def test_perplexities_match_the_formula(spark):
         assert joined[i].perplexity == pytest.approx(rows[i].perplexity)
 
 
+def test_probabilities_are_planned_with_few_shuffles(spark):
+    """The driver holds a plan and a thread for each; two joins for each length of n-gram are all that is left."""
+    grams = spark.createDataFrame([("en", g, g % 3) for g in range(1, 50)], "lang string, gram long, n long")
+    found = quality_model.probabilities(grams)
+    assert str(found._jdf.queryExecution().executedPlan()).count("Exchange") <= 4 * quality_model.ORDER
+
+
 def test_threshold_is_the_quantile_of_unseen_trusted_texts(spark):
     r = random.Random(5)
     rows = [(i, "".join(r.choice("aaabbc d") for _ in range(30)), "en") for i in range(900)]
