@@ -6,7 +6,7 @@ from inputs import library, make_tables
 
 from shelfstat import jobs
 from shelfstat.plans import profiles
-from shelfstat.plans.reports import with_measure
+from shelfstat.plans.reports import operating_revenue_totals, total_cost_rows, with_measure
 from shelfstat.plans.tables import loaded
 from shelfstat.schema import MEASURES
 
@@ -83,3 +83,12 @@ def test_library_profile_sums_measures_before_joining_them(spark, sf001):
     result = plan.splitlines()[0]
     assert "total_capital_revenue" in result
     assert not any(part in result for part in MEASURES["capital_revenues"][1])
+
+
+def test_measures_are_added_up_before_they_are_joined(spark):
+    large = 900_000_000_000_000_000.0  # as many digits as are stored
+    t = make_tables(spark, libraries=[library("AA1", op=1)], operating_revenues=[(1, *[large] * 4)])
+    assert operating_revenue_totals(t).first().total_operating_revenue == 4 * int(large)
+    found = total_cost_rows(t)._jdf.queryExecution().optimizedPlan().toString()
+    above = found[: found.index("Join ")]
+    assert "local_government" not in above and "salaries" not in above
